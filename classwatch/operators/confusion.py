@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classwatch.functions.times import window_start_of
 
 FINE_WINDOW_SECONDS = 60
 COARSE_WINDOW_SECONDS = 300
@@ -22,10 +21,18 @@ CASCADE_LEVELS = (60, 300, 900)
 CELL_COLUMNS = ["window_start", "window_end", "true_label", "prediction", "n"]
 
 
-def _with_window(df: DataFrame, ts_col: str, seconds: int) -> DataFrame:
-    start = window_start_of(F.col(ts_col), seconds)
-    return df.withColumns(
-        {"window_start": start, "window_end": start + F.expr(f"INTERVAL {int(seconds)} SECONDS")}
+def _tumbling(ts_col: str, seconds: int):
+    """Epoch-aligned tumbling window; ``F.window`` keeps event-time tracking for streams."""
+    return F.window(F.col(ts_col), f"{int(seconds)} seconds")
+
+
+def _flatten_window(df: DataFrame, window_col: str = "_w") -> DataFrame:
+    return df.select(
+        F.col(f"{window_col}.start").alias("window_start"),
+        F.col(f"{window_col}.end").alias("window_end"),
+        "true_label",
+        "prediction",
+        "n",
     )
 
 
@@ -35,8 +42,31 @@ def window_cells(outcomes: DataFrame, window_seconds: int = FINE_WINDOW_SECONDS,
     The count combines map-side, so only one partial row per cell and task is
     shuffled. No zero cells are produced.
     """
-    windowed = _with_window(outcomes, time_col, window_seconds)
-    return windowed.groupBy("window_start", "window_end", "true_label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    counted = outcomes.groupBy(_tumbling(time_col, window_seconds).alias("_w"), "true_label", "prediction").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return _flatten_window(counted)
+
+
+def chained_rollup_cells(
+    outcomes: DataFrame,
+    fine_seconds: int = FINE_WINDOW_SECONDS,
+    coarse_seconds: int = COARSE_WINDOW_SECONDS,
+    time_col: str = "time_stamp",
+) -> DataFrame:
+    """Fine window counts merged into coarse windows within one plan.
+
+    The coarse window is taken over the fine window itself, so a streaming
+    query chains both aggregations under the input watermark.
+    """
+    check_multiple(coarse_seconds, fine_seconds)
+    fine = outcomes.groupBy(_tumbling(time_col, fine_seconds).alias("_fw"), "true_label", "prediction").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    coarse = fine.groupBy(F.window(F.col("_fw"), f"{int(coarse_seconds)} seconds").alias("_w"), "true_label", "prediction").agg(
+        F.sum("n").alias("n")
+    )
+    return _flatten_window(coarse)
 
 
 def merge_cells(cells: DataFrame, keys: Sequence[str] = ("window_start", "window_end")) -> DataFrame:
@@ -52,8 +82,10 @@ def check_multiple(coarse_seconds: int, fine_seconds: int) -> None:
 def rollup_cells(cells: DataFrame, coarse_seconds: int = COARSE_WINDOW_SECONDS, fine_seconds: int = FINE_WINDOW_SECONDS) -> DataFrame:
     """Merge fine cells into the coarse window holding each fine window_start."""
     check_multiple(coarse_seconds, fine_seconds)
-    windowed = _with_window(cells.drop("window_end"), "window_start", coarse_seconds)
-    return windowed.groupBy("window_start", "window_end", "true_label", "prediction").agg(F.sum("n").alias("n"))
+    summed = cells.groupBy(_tumbling("window_start", coarse_seconds).alias("_w"), "true_label", "prediction").agg(
+        F.sum("n").alias("n")
+    )
+    return _flatten_window(summed)
 
 
 def rollup_cascade(cells: DataFrame, levels: Sequence[int] = CASCADE_LEVELS) -> DataFrame:

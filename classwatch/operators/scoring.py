@@ -62,8 +62,10 @@ class LinearModel:
         out = {}
         for c in self.classes:
             expr = F.lit(self.intercepts.get(c, 0.0))
-            for f, w in self.weights.get(c, {}).items():
-                expr = expr + F.lit(w) * q(f)
+            weights = self.weights.get(c, {})
+            for f in self.features:
+                if f in weights:
+                    expr = expr + F.lit(weights[f]) * q(f)
             out[c] = expr
         return out
 
