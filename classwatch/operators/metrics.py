@@ -50,70 +50,62 @@ def _max(arr: Column, pick: Callable[[Column], Column]) -> Column:
 # ---------------------------------------------------------------- summary
 
 
+def matrix_classes_of(cells: Column) -> Column:
+    """Every label of a cell array, as truth or prediction, sorted and distinct."""
+    return F.array_sort(
+        F.array_distinct(
+            F.concat(F.transform(cells, lambda c: c["true_label"]), F.transform(cells, lambda c: c["prediction"]))
+        )
+    )
+
+
+def class_stats(j: Column, cells: Column, pop: Column, k: Column) -> Column:
+    """One-vs-rest counts of class ``j`` in a matrix given as a cell array, with its POP and K."""
+    tp = _sum_long(F.filter(cells, lambda c: (c["true_label"] == j) & (c["prediction"] == j)), lambda c: c["n"])
+    p = _sum_long(F.filter(cells, lambda c: c["true_label"] == j), lambda c: c["n"])
+    top = _sum_long(F.filter(cells, lambda c: c["prediction"] == j), lambda c: c["n"])
+    off = F.filter(
+        cells,
+        lambda c: (c["true_label"] != c["prediction"]) & (c["n"] > 0) & ((c["true_label"] == j) | (c["prediction"] == j)),
+    )
+    off_nln = _sum_double(off, lambda c: _d(c["n"]) * F.ln(_d(c["n"])))
+    zero = F.lit(0).cast("long")
+    row_max = F.coalesce(_max(F.filter(cells, lambda c: c["true_label"] == j), lambda c: c["n"]), zero)
+    col_max = F.coalesce(_max(F.filter(cells, lambda c: c["prediction"] == j), lambda c: c["n"]), zero)
+    return F.struct(
+        j.alias("class_label"),
+        tp.alias("TP"),
+        (p - tp).alias("FN"),
+        (top - tp).alias("FP"),
+        (pop - p - top + tp).alias("TN"),
+        p.alias("P"),
+        (pop - p).alias("N"),
+        top.alias("TOP"),
+        (pop - top).alias("TON"),
+        pop.alias("POP"),
+        k.alias("K"),
+        off_nln.alias("OFF_NLN"),
+        row_max.alias("ROW_MAX"),
+        col_max.alias("COL_MAX"),
+    )
+
+
 def matrix_summary(cells: Column, classes: Column | None = None) -> Column:
     """Summary struct of one matrix given its cell array (and optionally its class list).
 
-    Fields: POP, K, classes, per_class (array of per-class count structs),
-    CHI_SUM (sum of n^2 / (P_i TOP_k) over non-zero cells), PAIRS (sum of
-    n(n-1)/2 over cells) and JOINT_PLOGP (sum of c log2 c with c = n / POP).
+    Fields: POP, K, classes, per_class (array of ``class_stats`` structs) and
+    cells. Overall metrics read it without exploding; per-class tables use
+    ``class_metrics``, which explodes the class list first.
     """
     if classes is None:
-        classes = F.array_sort(
-            F.array_distinct(
-                F.concat(F.transform(cells, lambda c: c["true_label"]), F.transform(cells, lambda c: c["prediction"]))
-            )
-        )
+        classes = matrix_classes_of(cells)
     pop = _sum_long(cells, lambda c: c["n"])
     k = F.size(classes)
-
-    def per_class(j: Column) -> Column:
-        tp = _sum_long(F.filter(cells, lambda c: (c["true_label"] == j) & (c["prediction"] == j)), lambda c: c["n"])
-        p = _sum_long(F.filter(cells, lambda c: c["true_label"] == j), lambda c: c["n"])
-        top = _sum_long(F.filter(cells, lambda c: c["prediction"] == j), lambda c: c["n"])
-        off = F.filter(
-            cells,
-            lambda c: (c["true_label"] != c["prediction"])
-            & (c["n"] > 0)
-            & ((c["true_label"] == j) | (c["prediction"] == j)),
-        )
-        off_nln = _sum_double(off, lambda c: _d(c["n"]) * F.ln(_d(c["n"])))
-        row_max = F.coalesce(_max(F.filter(cells, lambda c: c["true_label"] == j), lambda c: c["n"]), F.lit(0).cast("long"))
-        col_max = F.coalesce(_max(F.filter(cells, lambda c: c["prediction"] == j), lambda c: c["n"]), F.lit(0).cast("long"))
-        return F.struct(
-            j.alias("class_label"),
-            tp.alias("TP"),
-            p.alias("P"),
-            top.alias("TOP"),
-            off_nln.alias("OFF_NLN"),
-            row_max.alias("ROW_MAX"),
-            col_max.alias("COL_MAX"),
-        )
-
-    base = F.transform(classes, per_class)
-
-    def complete(s: Column) -> Column:
-        return F.struct(
-            s["class_label"].alias("class_label"),
-            s["TP"].alias("TP"),
-            (s["P"] - s["TP"]).alias("FN"),
-            (s["TOP"] - s["TP"]).alias("FP"),
-            (pop - s["P"] - s["TOP"] + s["TP"]).alias("TN"),
-            s["P"].alias("P"),
-            (pop - s["P"]).alias("N"),
-            s["TOP"].alias("TOP"),
-            (pop - s["TOP"]).alias("TON"),
-            pop.alias("POP"),
-            k.alias("K"),
-            s["OFF_NLN"].alias("OFF_NLN"),
-            s["ROW_MAX"].alias("ROW_MAX"),
-            s["COL_MAX"].alias("COL_MAX"),
-        )
-
     return F.struct(
         pop.alias("POP"),
         k.alias("K"),
         classes.alias("classes"),
-        F.transform(base, complete).alias("per_class"),
+        F.transform(classes, lambda j: class_stats(j, cells, pop, k)).alias("per_class"),
         cells.alias("cells"),
     )
 
@@ -467,12 +459,35 @@ def _typed(name: str, col: Column) -> Column:
     return col.cast("long" if name in LONG_VALUED else "double").alias(name)
 
 
-def class_metrics(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per matrix and class: ``keys``, class_label and the per-class ``names``."""
+def class_metrics(
+    df: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    cells_col: str = "cells",
+    classes_col: str | None = "classes",
+) -> DataFrame:
+    """One row per matrix and class: ``keys``, class_label and the per-class ``names``.
+
+    The class list is exploded first and each class's counts are computed in
+    the projection after it, so the generator only ever reads a plain column.
+    Matrices without cells give no rows.
+    """
     unknown = [n for n in names if n not in PER_CLASS]
     if unknown:
         raise ValueError(f"not per-class metrics: {unknown}")
-    rows = df.where(F.col("summary").isNotNull()).select(*keys, F.explode("summary.per_class").alias("s"))
+    cells = F.col(cells_col)
+    classes = F.col(classes_col) if classes_col else matrix_classes_of(cells)
+    base = df.select(
+        *keys,
+        cells.alias("_cells"),
+        _sum_long(cells, lambda c: c["n"]).alias("_pop"),
+        F.size(classes).alias("_k"),
+        F.when(F.size(cells) > 0, classes).alias("_classes"),
+    )
+    per_class = base.select(*keys, "_cells", "_pop", "_k", F.explode("_classes").alias("_j"))
+    rows = per_class.select(
+        *keys, class_stats(F.col("_j"), F.col("_cells"), F.col("_pop"), F.col("_k")).alias("s")
+    )
     s = F.col("s")
     return rows.select(*keys, s["class_label"].alias("class_label"), *[_typed(n, PER_CLASS[n](s)) for n in names])
 
@@ -482,8 +497,9 @@ def overall_metrics(df: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
     unknown = [n for n in names if n not in OVERALL]
     if unknown:
         raise ValueError(f"not overall metrics: {unknown}")
-    m = F.col("summary")
-    return df.where(m.isNotNull()).select(*keys, *[_typed(n, OVERALL[n](m)) for n in names])
+    one = df.select(*keys, F.explode(F.when(F.col("summary").isNotNull(), F.array("summary"))).alias("m"))
+    m = F.col("m")
+    return one.select(*keys, *[_typed(n, OVERALL[n](m)) for n in names])
 
 
 def metric_map(name: str, summary: Column) -> Column:

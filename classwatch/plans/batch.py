@@ -167,8 +167,7 @@ def encode_matrix_messages(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def _window_metrics(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    summaries = metrics.with_summary(confusion.window_cell_arrays(cells), "cells", None)
-    return metrics.class_metrics(summaries, WINDOW_KEYS, list(names))
+    return metrics.class_metrics(confusion.window_cell_arrays(cells), WINDOW_KEYS, list(names), "cells", None)
 
 
 def monitor_batch(
@@ -288,7 +287,8 @@ def square_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_class_metrics(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> DataFrame:
     """Per-class statistics ``names`` for every coarse matrix message."""
-    return metrics.class_metrics(_rollup_summaries(spark, tables_dir), MESSAGE_KEYS, list(names))
+    msgs = tables.read_table(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
+    return metrics.class_metrics(with_parsed_matrix(msgs), MESSAGE_KEYS, list(names))
 
 
 def message_overall_metrics(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> DataFrame:

@@ -28,14 +28,17 @@ def _valid_count(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v == F.floor(v)) & (v < F.lit(9.0e15))
 
 
-def parse_matrix(text: Column) -> Column:
-    """Nested map of a usable matrix text, or null."""
-    m = F.from_json(text, MATRIX_TEXT_SCHEMA)
-    ok = F.forall(
+def _usable(m: Column) -> Column:
+    return m.isNotNull() & F.forall(
         F.map_values(m),
         lambda inner: inner.isNotNull() & F.forall(F.map_values(inner), _valid_count),
     )
-    return F.when(m.isNotNull() & ok, m)
+
+
+def parse_matrix(text: Column) -> Column:
+    """Nested map of a usable matrix text, or null (parses once per use; see ``with_parsed_matrix``)."""
+    m = F.from_json(text, MATRIX_TEXT_SCHEMA)
+    return F.when(_usable(m), m)
 
 
 def matrix_cells_array(m: Column) -> Column:
@@ -62,8 +65,13 @@ def matrix_classes(m: Column) -> Column:
 
 
 def with_parsed_matrix(df: DataFrame, text_col: str = "confusion_matrix") -> DataFrame:
-    """Append ``cells`` and ``classes`` (null when the text is unusable)."""
-    parsed = df.withColumn("_m", parse_matrix(F.col(text_col)))
+    """Append ``cells`` and ``classes`` (null when the text is unusable).
+
+    The text is parsed in its own projection and checked in the next one, so
+    the JSON parser runs once per row.
+    """
+    raw = df.withColumn("_raw", F.from_json(F.col(text_col), MATRIX_TEXT_SCHEMA))
+    parsed = raw.withColumn("_m", F.when(_usable(F.col("_raw")), F.col("_raw"))).drop("_raw")
     return parsed.withColumns(
         {"cells": matrix_cells_array(F.col("_m")), "classes": matrix_classes(F.col("_m"))}
     ).drop("_m")

@@ -91,8 +91,8 @@ def report_stream(rollup_messages: DataFrame, names: Sequence[str] = metrics.DEF
 
 def window_metrics(cells: DataFrame, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
     """Per-class metrics of every window present in ``cells`` (a closed micro-batch of cells)."""
-    summaries = metrics.with_summary(confusion.window_cell_arrays(cells), "cells", None)
-    return metrics.class_metrics(summaries, ["window_start", "window_end"], list(names))
+    arrays = confusion.window_cell_arrays(cells)
+    return metrics.class_metrics(arrays, ["window_start", "window_end"], list(names), "cells", None)
 
 
 def utc_now() -> dt.datetime:

@@ -37,3 +37,8 @@ def rollup_rows(matrices: list) -> list:
 
 def by_key(rows, *keys):
     return {tuple(r[k] for k in keys): r for r in rows}
+
+
+def naive(text: str) -> dt.datetime:
+    """A UTC instant as Spark returns it under a UTC session (without tzinfo)."""
+    return dt.datetime.fromisoformat(text)
