@@ -35,20 +35,20 @@ WINDOW_KEYS = ["window_start", "window_end"]
 
 def ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean samples: decoded, features as numbers, incomplete records dropped."""
-    msgs = tables.read_table(spark, tables_dir, tables.SAMPLE_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES)
     return clean_samples(msgs).select("msg_offset", "id", *[q(f) for f in FEATURES], "time_stamp")
 
 
 def ingest_labels(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Clean labels table: decoded, labels normalized, incomplete records dropped, written."""
-    msgs = tables.read_table(spark, tables_dir, tables.LABEL_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.LABEL_MESSAGES)
     clean = clean_labels(msgs).select("msg_offset", "id", "true_label", "time_stamp")
     return publish(spark, clean, "clean_labels", output)
 
 
 def decode_label_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every label message in the label schema, malformed ones as rows of nulls, labels as written."""
-    msgs = tables.read_table(spark, tables_dir, tables.LABEL_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.LABEL_MESSAGES)
     return decode_labels(msgs).select("msg_offset", "id", "true_label", "time_stamp")
 
 
@@ -61,14 +61,14 @@ def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_sample_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine table of the sample messages cleaning drops, with reasons."""
-    msgs = tables.read_table(spark, tables_dir, tables.SAMPLE_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES)
     return publish(spark, quality.quarantine_samples(msgs), "quarantine_samples", output)
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily received, malformed, incomplete and kept counts per topic."""
-    s = quality.classify_samples(tables.read_table(spark, tables_dir, tables.SAMPLE_MESSAGES))
-    lab = quality.classify_labels(tables.read_table(spark, tables_dir, tables.LABEL_MESSAGES))
+    s = quality.classify_samples(tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES))
+    lab = quality.classify_labels(tables.read_messages(spark, tables_dir, tables.LABEL_MESSAGES))
     return quality.daily_quality(s, "samples").unionByName(quality.daily_quality(lab, "labels"))
 
 
@@ -81,11 +81,11 @@ def _model(spark: SparkSession, tables_dir: str, model_id: str) -> LinearModel:
 
 
 def _clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_samples(tables.read_table(spark, tables_dir, tables.SAMPLE_MESSAGES))
+    return clean_samples(tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES))
 
 
 def _clean_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_labels(tables.read_table(spark, tables_dir, tables.LABEL_MESSAGES))
+    return clean_labels(tables.read_messages(spark, tables_dir, tables.LABEL_MESSAGES))
 
 
 def score_linear(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -197,13 +197,13 @@ def monitor_batch(
 
 def matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every partial-matrix message with a usable matrix."""
-    msgs = tables.read_table(spark, tables_dir, tables.MATRIX_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.MATRIX_MESSAGES)
     return explode_cells(msgs, MESSAGE_KEYS)
 
 
 def dedupe_replayed_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each partial published again by a redone micro-batch."""
-    msgs = tables.read_table(spark, tables_dir, tables.MATRIX_MESSAGES).select(
+    msgs = tables.read_messages(spark, tables_dir, tables.MATRIX_MESSAGES).select(
         "query_id", "batch_id", "window_start", "window_end", "msg_offset", "confusion_matrix"
     )
     return partials.dedupe_replayed(msgs).select(
@@ -255,7 +255,7 @@ def new_class_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rollup_late_drop(spark: SparkSession, tables_dir: str, coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS) -> DataFrame:
     """Which partials a zero-delay rollup drops when they arrive one per trigger."""
-    msgs = tables.read_table(spark, tables_dir, tables.MATRIX_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.MATRIX_MESSAGES)
     return partials.late_drops(msgs, coarse_seconds)
 
 
@@ -267,7 +267,7 @@ def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Micro-batches that started but never finished, with what they already published."""
     current = ledger_upsert(spark, tables_dir)
-    msgs = tables.read_table(spark, tables_dir, tables.MATRIX_MESSAGES)
+    msgs = tables.read_messages(spark, tables_dir, tables.MATRIX_MESSAGES)
     return ledger.unfinished_batches(current, msgs)
 
 
@@ -275,19 +275,19 @@ def uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rollup_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = tables.read_table(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
+    msgs = tables.read_messages(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
     return metrics.with_summary(with_parsed_matrix(msgs))
 
 
 def square_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coarse matrix message zero-filled to K x K over its classes."""
-    msgs = tables.read_table(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
+    msgs = tables.read_messages(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
     return confusion.square_cells(with_parsed_matrix(msgs), MESSAGE_KEYS)
 
 
 def message_class_metrics(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> DataFrame:
     """Per-class statistics ``names`` for every coarse matrix message."""
-    msgs = tables.read_table(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
+    msgs = tables.read_messages(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*MESSAGE_KEYS, "confusion_matrix")
     return metrics.class_metrics(with_parsed_matrix(msgs), MESSAGE_KEYS, list(names))
 
 

@@ -93,15 +93,27 @@ def complete(fields: list[str]) -> Column:
     return cond
 
 
+def keep_complete(decoded: DataFrame, fields: list[str]) -> DataFrame:
+    """Rows of ``decoded`` with none of ``fields`` null.
+
+    Written as a generator (one row or none) rather than a filter: a filter
+    would be pushed below the decoding projection and re-run the JSON parser
+    and every conversion inside its condition.
+    """
+    cols = decoded.columns
+    keep = F.when(complete(fields), F.array(F.struct(*[q(c).alias(c) for c in cols])))
+    return decoded.select(F.inline(keep))
+
+
 def clean_samples(messages: DataFrame) -> DataFrame:
     """Decoded samples with no null field (id, every feature, time_stamp)."""
-    return decode_samples(messages).where(complete(SAMPLE_FIELDS))
+    return keep_complete(decode_samples(messages), SAMPLE_FIELDS)
 
 
 def clean_labels(messages: DataFrame) -> DataFrame:
     """Decoded labels with a normalized true_label and no null field."""
     decoded = decode_labels(messages).withColumn("true_label", normalize_label(F.col("true_label")))
-    return decoded.where(complete(LABEL_FIELDS))
+    return keep_complete(decoded, LABEL_FIELDS)
 
 
 def null_fields(fields: list[str]) -> Column:

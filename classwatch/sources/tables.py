@@ -20,3 +20,21 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes the columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one input partition per core.
+
+    A table stored in a few large row groups scans as a few tasks; it is then
+    redistributed round-robin before decoding. Large inputs already have more
+    splits than cores and pass through unchanged, so nothing is shuffled at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A message table ready for decoding (see ``spread``)."""
+    return spread(read_table(spark, tables_dir, name))
