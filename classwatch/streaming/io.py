@@ -28,13 +28,22 @@ def stream_source(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table read as a file stream (new files are picked up as they land)."""
+    """A Parquet table read as a file stream (new files are picked up as they land).
+
+    A table held in fewer files than the cluster has cores would decode in
+    that many tasks, so such a stream is redistributed round-robin first; a
+    table of many files is read as it is.
+    """
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
+    snapshot = spark.read.parquet(path)
     # a one-character class keeps the path a glob, so a single file is accepted as a stream source
     pattern = path[:-1] + f"[{path[-1]}]"
     options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
-    return stream_source(spark, "parquet", options, schema, pattern)
+    stream = stream_source(spark, "parquet", options, snapshot.schema, pattern)
+    cores = spark.sparkContext.defaultParallelism
+    if len(snapshot.inputFiles()) < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def to_messages(df: DataFrame, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> DataFrame:
