@@ -69,7 +69,7 @@ status AS (
            WHEN id IS NOT NULL AND true_label IS NOT NULL AND time_stamp IS NOT NULL THEN 'kept' ELSE 'incomplete' END
     FROM typed_labels
 )
-SELECT topic, CAST(CAST(broker_ts AS TIMESTAMP) AS DATE) AS day, count(*) AS n_messages,
+SELECT topic, CAST(timezone('UTC', broker_ts) AS DATE) AS day, count(*) AS n_messages,
        count(*) FILTER (WHERE status = 'invalid_json') AS n_invalid_json,
        count(*) FILTER (WHERE status = 'incomplete') AS n_incomplete,
        count(*) FILTER (WHERE status = 'kept') AS n_kept,

@@ -21,7 +21,8 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 def _duck(tables_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # a zone far from UTC shows the SQL does not depend on the session zone
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.execute(sql).fetchdf()
