@@ -71,3 +71,39 @@ def prediction_mix(outcomes: DataFrame) -> DataFrame:
         (F.col("n_true") / F.col("_n")).alias("true_share"),
         (F.col("n_predicted") / F.col("_n")).alias("predicted_share"),
     )
+
+
+def feature_drift(outcomes: DataFrame, features: list[str]) -> DataFrame:
+    """Daily mean and spread of every feature per true class, with the shift from the class's first day.
+
+    Aggregates once per (day, class) with one mean and standard deviation per
+    feature (combinable, so busy classes shuffle one partial row per task),
+    then unpivots the small per-day table. ``z_shift`` is the day's mean minus
+    the first day's mean, in units of the first day's standard deviation.
+    """
+    from pyspark.sql import Window
+
+    def q(f: str):
+        return F.col(f"`{f}`")
+
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, f in enumerate(features):
+        aggs += [F.avg(q(f)).alias(f"_m{i}"), F.stddev_samp(q(f)).alias(f"_s{i}")]
+    daily = outcomes.groupBy(utc_day(F.col("time_stamp")).alias("day"), F.col("true_label").alias("class_label")).agg(*aggs)
+    long = daily.select(
+        "day",
+        "class_label",
+        "n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f).alias("feature"), F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"))
+                    for i, f in enumerate(features)
+                ]
+            )
+        ).alias("f"),
+    ).select("day", "class_label", "f.feature", "n", "f.mean", "f.stddev")
+    first = Window.partitionBy("class_label", "feature").orderBy("day")
+    ref_mean = F.first("mean").over(first)
+    ref_std = F.first("stddev").over(first)
+    return long.withColumn("z_shift", F.try_divide(F.col("mean") - ref_mean, ref_std))

@@ -410,6 +410,14 @@ def compare_models(spark: SparkSession, tables_dir: str, tolerance_seconds: floa
     return analysis.daily_accuracy(stacked, ["model_id"]).select("model_id", "day", "n_outcomes", "n_correct", "accuracy")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Daily per-class feature means and their shift from the first day, over labelled outcomes."""
+    outs = outcomes(spark, tables_dir, model_id, sample_cols=FEATURES)
+    return analysis.feature_drift(outs, FEATURES).select(
+        "day", "class_label", "feature", "n", "mean", "stddev", "z_shift"
+    )
+
+
 def label_coverage(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """Hourly share of clean samples that got at least one label within the tolerance."""
     samples = _clean_samples(spark, tables_dir)

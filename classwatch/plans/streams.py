@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from classwatch.operators import confusion, metrics
-from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS
+from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels
 from classwatch.operators.scoring import LinearModel
 from classwatch.sources import tables
 from classwatch.sources.sinks import new_output
@@ -42,16 +43,25 @@ def stream_ingest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_to_files(clean, new_output(spark, "stream_ingest_labels")))
 
 
-def stream_join(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
-    """Sample and label streams joined within the band; watermarks bound the join state."""
-    from classwatch.operators.joins import join_labels
-
+def start_stream_join(
+    spark: SparkSession, tables_dir: str, root: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS, trigger: dict = ONCE
+) -> StreamingQuery:
+    """Start the watermarked stream-stream join writing pairs under ``root``."""
     s = stages.ingest_samples_stream(table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES))
     lab = stages.ingest_labels_stream(table_stream(spark, tables_dir, tables.LABEL_MESSAGES))
     pairs = join_labels(s, lab, tolerance_seconds).select(
         "sample_offset", "label_offset", "id", "time_stamp", "label_time", "true_label"
     )
-    return spark.read.parquet(_to_files(pairs, new_output(spark, "stream_join")))
+    return stream_sink(
+        pairs, "parquet", f"{root}/checkpoint", "append", options={"path": f"{root}/out"}, trigger=trigger
+    ).start()
+
+
+def stream_join(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
+    """Sample and label streams joined within the band; watermarks bound the join state."""
+    root = new_output(spark, "stream_join")
+    run_to_completion([start_stream_join(spark, tables_dir, root, tolerance_seconds)])
+    return spark.read.parquet(f"{root}/out")
 
 
 def _model(spark: SparkSession, tables_dir: str, model_id: str) -> LinearModel:

@@ -113,3 +113,18 @@ def test_ledger_and_uncommitted(spark, sf):
     assert ledger.count() == ledger.dropDuplicates(["query_id", "batch_id"]).count()
     open_rows = batch.uncommitted_batches(spark, sf)
     assert open_rows.count() == ledger.where("end_time is null").count()
+
+
+def test_feature_drift_matches_pandas(spark, sf):
+    from classwatch.sources.messages import FEATURES
+
+    got = batch.feature_drift(spark, sf).toPandas()
+    outs = batch.outcomes(spark, sf, sample_cols=FEATURES).select(
+        F.to_date("time_stamp").alias("day"), F.col("true_label").alias("class_label"), *[F.col(f"`{f}`") for f in FEATURES]
+    ).toPandas()
+    for (day, cls), grp in outs.groupby(["day", "class_label"]):
+        for f in ("Alcohol", "Color.int"):
+            row = got[(got.day == day) & (got.class_label == cls) & (got.feature == f)].iloc[0]
+            assert row.n == len(grp) and abs(row["mean"] - grp[f].mean()) < 1e-9
+    first = got.sort_values("day").groupby(["class_label", "feature"]).head(1)
+    assert (first.z_shift.fillna(0).abs() < 1e-12).all()

@@ -56,3 +56,16 @@ def test_partials_stream_counts_every_outcome_once(spark, odd):
     total = with_parsed_matrix(parts).select(F.explode("cells").alias("c")).agg(F.sum("c.n")).first()[0]
     assert total == batch.outcomes(spark, odd).count()
     assert parts.count() == parts.dropDuplicates(["query_id", "batch_id", "window_start"]).count()
+
+
+def test_join_state_is_evicted_behind_the_watermark(spark, data_root, tmp_path):
+    from classwatch.plans.streams import start_stream_join
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    query = start_stream_join(spark, tables_dir, str(tmp_path))
+    query.awaitTermination()
+    progress = query.recentProgress
+    buffered = [p["stateOperators"][0]["numRowsTotal"] for p in progress]
+    inputs = sum(p["numInputRows"] for p in progress)
+    # after the closing batch only rows within the watermark delay plus tolerance of the end remain
+    assert buffered[0] > 0 and buffered[-1] < 0.02 * inputs
