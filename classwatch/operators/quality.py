@@ -17,9 +17,12 @@ from classwatch.sources.messages import (
 )
 
 
+QUALITY_ENVELOPE = ("msg_offset", "msg_key", "broker_ts", "value")
+
+
 def classify_samples(messages: DataFrame) -> DataFrame:
     """Decoded samples with ``status``: invalid_json, incomplete or kept."""
-    decoded = decode_samples(messages)
+    decoded = decode_samples(messages, QUALITY_ENVELOPE)
     return decoded.withColumn(
         "status",
         F.when(F.col("malformed"), "invalid_json").when(~complete(SAMPLE_FIELDS), "incomplete").otherwise("kept"),
@@ -28,7 +31,7 @@ def classify_samples(messages: DataFrame) -> DataFrame:
 
 def classify_labels(messages: DataFrame) -> DataFrame:
     """Decoded, normalized labels with ``status``: invalid_json, incomplete or kept."""
-    decoded = decode_labels(messages).withColumn("true_label", normalize_label(F.col("true_label")))
+    decoded = decode_labels(messages, QUALITY_ENVELOPE).withColumn("true_label", normalize_label(F.col("true_label")))
     return decoded.withColumn(
         "status",
         F.when(F.col("malformed"), "invalid_json").when(~complete(LABEL_FIELDS), "incomplete").otherwise("kept"),

@@ -80,8 +80,8 @@ def _model(spark: SparkSession, tables_dir: str, model_id: str) -> LinearModel:
     return LinearModel.from_coefficients(coefs, model_id)
 
 
-def _clean_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_samples(tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES))
+def _clean_samples(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
+    return clean_samples(tables.read_messages(spark, tables_dir, tables.SAMPLE_MESSAGES), keep)
 
 
 def _clean_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ def outcomes(
 ) -> DataFrame:
     """Scored samples joined to their labels: one outcome per (sample, label) pair."""
     model = _model(spark, tables_dir, model_id)
-    scored = model.predict(_clean_samples(spark, tables_dir), "prediction")
+    envelope = ["msg_offset", *[c for c in sample_cols if c in ("msg_key", "msg_partition", "broker_ts")]]
+    scored = model.predict(_clean_samples(spark, tables_dir, envelope), "prediction")
     return pair_labels(
         scored, _clean_labels(spark, tables_dir), tolerance_seconds, sample_cols=["prediction", *sample_cols]
     )

@@ -8,6 +8,8 @@ records, which also removes malformed messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,9 @@ LABEL_FIELDS = ["id", "true_label", "time_stamp"]
 
 _CORRUPT = "_corrupt_record"
 
+# Envelope columns carried through decoding unless a job asks for more.
+ENVELOPE = ("msg_offset",)
+
 
 def q(name: str) -> Column:
     """Column reference that is safe for dotted names such as 'Malic.acid'."""
@@ -67,21 +72,26 @@ def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "v
     ).drop("_j")
 
 
-def decode_samples(messages: DataFrame) -> DataFrame:
+def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Sample messages with typed fields: id as text, features as double, UTC event time.
 
     Feature text is trimmed and read as a decimal number; 'n/a', 'NaN', '',
-    '#VALUE!', '-' and other text become null. Envelope columns pass through.
+    '#VALUE!', '-' and other text become null. Only the envelope columns in
+    ``keep`` are carried, so the scan reads nothing else.
     """
-    raw = decode_json_text(messages, SAMPLE_FIELDS)
+    raw = decode_json_text(messages.select(*keep, "value"), SAMPLE_FIELDS)
+    if "value" not in keep:
+        raw = raw.drop("value")
     typed = {f: parse_decimal(q(f)) for f in FEATURES}
     typed["time_stamp"] = parse_event_time(F.col("time_stamp"))
     return raw.withColumns(typed)
 
 
-def decode_labels(messages: DataFrame) -> DataFrame:
+def decode_labels(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Label messages decoded as written: id and true_label as text, event time parsed."""
-    raw = decode_json_text(messages, LABEL_FIELDS)
+    raw = decode_json_text(messages.select(*keep, "value"), LABEL_FIELDS)
+    if "value" not in keep:
+        raw = raw.drop("value")
     return raw.withColumn("time_stamp", parse_event_time(F.col("time_stamp")))
 
 
@@ -105,15 +115,15 @@ def keep_complete(decoded: DataFrame, fields: list[str]) -> DataFrame:
     return decoded.select(F.inline(keep))
 
 
-def clean_samples(messages: DataFrame) -> DataFrame:
+def clean_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Decoded samples with no null field (id, every feature, time_stamp)."""
-    return keep_complete(decode_samples(messages), SAMPLE_FIELDS)
+    return keep_complete(decode_samples(messages, keep).drop("malformed"), SAMPLE_FIELDS)
 
 
-def clean_labels(messages: DataFrame) -> DataFrame:
+def clean_labels(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Decoded labels with a normalized true_label and no null field."""
-    decoded = decode_labels(messages).withColumn("true_label", normalize_label(F.col("true_label")))
-    return keep_complete(decoded, LABEL_FIELDS)
+    decoded = decode_labels(messages, keep).withColumn("true_label", normalize_label(F.col("true_label")))
+    return keep_complete(decoded.drop("malformed"), LABEL_FIELDS)
 
 
 def null_fields(fields: list[str]) -> Column:
