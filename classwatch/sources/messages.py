@@ -61,8 +61,9 @@ def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "v
     JSON text; null or a missing field gives null. ``malformed`` is true when
     the value is null or not a JSON object, in which case every field is null.
     """
+    # Kafka delivers the value as bytes; text passes through the cast unchanged
     parsed = F.from_json(
-        F.col(value_col), _text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+        F.col(value_col).cast("string"), _text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     )
     out = messages.withColumn("_j", parsed)
     malformed = F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()

@@ -26,7 +26,7 @@ from classwatch.operators import confusion, metrics
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS
 from classwatch.operators.scoring import LinearModel
 from classwatch.streaming import stages
-from classwatch.streaming.io import stream_sink, to_messages
+from classwatch.streaming.io import stream_sink, stream_source, supervise, to_messages
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
 
 
@@ -113,3 +113,26 @@ def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = m
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, folder).select(*confusion.CELL_COLUMNS)
+
+
+def run_monitor(
+    spark: SparkSession,
+    samples_source: dict,
+    labels_source: dict,
+    model: LinearModel,
+    root: str,
+    settings: MonitorSettings = MonitorSettings(),
+    trigger: dict | None = None,
+    timeout_seconds: float | None = None,
+) -> list[StreamingQuery]:
+    """Run the monitor on two stream sources until any query ends or fails, then stop them all.
+
+    ``samples_source`` and ``labels_source`` are ``{"format": ..., "options": {...}}``, for example
+    ``{"format": "kafka", "options": {"kafka.bootstrap.servers": ..., "subscribe": "samples",
+    "maxOffsetsPerTrigger": "1000"}}``. The default trigger publishes every 60 seconds.
+    """
+    samples = stream_source(spark, samples_source["format"], samples_source.get("options"), samples_source.get("schema"))
+    labels = stream_source(spark, labels_source["format"], labels_source.get("options"), labels_source.get("schema"))
+    queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"})
+    supervise(spark, queries, timeout_seconds)
+    return queries

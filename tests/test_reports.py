@@ -128,3 +128,15 @@ def test_feature_drift_matches_pandas(spark, sf):
             assert row.n == len(grp) and abs(row["mean"] - grp[f].mean()) < 1e-9
     first = got.sort_values("day").groupby(["class_label", "feature"]).head(1)
     assert (first.z_shift.fillna(0).abs() < 1e-12).all()
+
+
+def test_delimited_file_round_trip(spark, sf, tmp_path):
+    from classwatch.sources.labelled import read_delimited
+
+    records = spark.read.parquet(os.path.join(sf, "wine_records.parquet"))
+    path = str(tmp_path / "wine.csv")
+    records.coalesce(1).write.option("header", True).option("sep", ";").option("emptyValue", "").csv(path)
+    back = read_delimited(spark, path, sep=";")
+    assert back.columns == records.columns
+    assert back.count() == records.count()
+    assert dict(back.dtypes)["record_no"] == "string"

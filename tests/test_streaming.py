@@ -69,3 +69,16 @@ def test_join_state_is_evicted_behind_the_watermark(spark, data_root, tmp_path):
     inputs = sum(p["numInputRows"] for p in progress)
     # after the closing batch only rows within the watermark delay plus tolerance of the end remain
     assert buffered[0] > 0 and buffered[-1] < 0.02 * inputs
+
+
+def test_run_monitor_stops_every_query(spark, data_root, tmp_path):
+    from classwatch.operators.scoring import LinearModel
+    from classwatch.streaming.monitor import run_monitor
+
+    tables_dir = os.path.join(data_root, "odd")
+    schema = spark.read.parquet(f"{tables_dir}/sample_messages.parquet").schema
+    model = LinearModel.from_coefficients(spark.read.parquet(f"{tables_dir}/model_coefficients.parquet"), "wine-sgd-v1")
+    source = {"format": "parquet", "schema": schema, "options": {"path": f"{tables_dir}/sample_messages.parque[t]"}}
+    labels = {"format": "parquet", "schema": schema, "options": {"path": f"{tables_dir}/label_messages.parque[t]"}}
+    queries = run_monitor(spark, source, labels, model, str(tmp_path), trigger={"processingTime": "1 second"}, timeout_seconds=20)
+    assert len(queries) == 2 and not any(q.isActive for q in queries)
