@@ -106,7 +106,8 @@ def score_linear(samples: DataFrame, coefficients: DataFrame, model_id: str) ->
     """Append ``prediction`` and ``score``; an unknown model_id gives no rows."""
     model = LinearModel.from_coefficients(coefficients, model_id)
     if not model.classes:
-        return samples.withColumns({"prediction": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).limit(0)
+        empty = {"prediction": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
+        return samples.withColumns(empty).where(F.lit(False))
     return model.predict(samples, "prediction", "score")
 
 

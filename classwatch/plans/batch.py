@@ -19,6 +19,7 @@ from classwatch.operators import analysis, confusion, ledger, metrics, partials,
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, band_join, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
+from classwatch.operators.scoring import score_linear as linear_scores
 from classwatch.operators.training import fit_linear_classifier, usable_records
 from classwatch.sources import labelled, tables
 from classwatch.sources.matrix_text import explode_cells, with_parsed_matrix
@@ -90,12 +91,9 @@ def _clean_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_linear(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Prediction and winning score of a coefficient-table model for every clean sample."""
-    model = _model(spark, tables_dir, model_id)
-    samples = _clean_samples(spark, tables_dir)
-    cols = ["msg_offset", "id", "time_stamp", "prediction", "score"]
-    if not model.classes:
-        return samples.withColumns({"prediction": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}).select(*cols).limit(0)
-    return model.predict(samples, "prediction", "score").select(*cols)
+    coefs = tables.read_table(spark, tables_dir, tables.MODEL_COEFFICIENTS)
+    scored = linear_scores(_clean_samples(spark, tables_dir), coefs, model_id)
+    return scored.select("msg_offset", "id", "time_stamp", "prediction", "score")
 
 
 def score_model(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:

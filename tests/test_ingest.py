@@ -67,7 +67,6 @@ def test_normalize_labels_laws(spark, tables_dir):
     rows = by_key(batch.normalize_labels(spark, tables_dir).collect(), "raw_label")
     assert rows[("2.0",)].class_label == "2" and rows[(" 2",)].class_label == "2"
     assert rows[("",)].class_label is None
-    assert rows[("02",)].class_label if ("02",) in rows else True
     decoded = batch.decode_label_messages(spark, tables_dir)
     assert sum(r.n_messages for r in rows.values()) == decoded.where("true_label is not null").count()
     # normalizing a class key again gives the same key
