@@ -127,17 +127,28 @@ class NumpyLinearClassifier:
         return np.asarray(self.classes, dtype=object)[np.argmax(scores, axis=1)]
 
 
-def ship_model(spark: SparkSession, model: object) -> Broadcast:
+@dataclass(frozen=True)
+class _Shipped:
+    """Stands in for a broadcast variable where a session has none (Spark Connect)."""
+
+    value: object
+
+
+def ship_model(spark: SparkSession, model: object) -> Broadcast | _Shipped:
     """Ship a picklable model to every worker once, as a broadcast variable.
 
     The serialized model is bounded by its own size, not by the data; the
-    workers deserialize it once per Python process and reuse it.
+    workers deserialize it once per Python process and reuse it. Without a
+    SparkContext the model travels inside the UDF instead.
     """
-    return spark.sparkContext.broadcast(model)
+    try:
+        return spark.sparkContext.broadcast(model)
+    except Exception:
+        return _Shipped(model)
 
 
 def score_shipped_model(
-    samples: DataFrame, shipped: Broadcast, features: list[str], prediction_col: str = "prediction"
+    samples: DataFrame, shipped: Broadcast | _Shipped, features: list[str], prediction_col: str = "prediction"
 ) -> DataFrame:
     """Append ``prediction`` from a shipped model through an iterator pandas UDF.
 

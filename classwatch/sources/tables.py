@@ -29,12 +29,25 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin before decoding. Large inputs already have more
     splits than cores and pass through unchanged, so nothing is shuffled at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = default_parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes no RDDs
+        return df
+    if target and partitions < target:
         return df.repartition(target)
     return df
 
 
+def default_parallelism(spark: SparkSession) -> int | None:
+    """Cores of the cluster, or None when the session cannot tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        value = spark.conf.get("spark.default.parallelism", None)
+        return int(value) if value else None
+
+
 def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A message table ready for decoding (see ``spread``)."""
     return spread(read_table(spark, tables_dir, name))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from classwatch.sources.tables import table_path
+from classwatch.sources.tables import default_parallelism, table_path
 
 
 def stream_source(
@@ -40,8 +40,8 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     pattern = path[:-1] + f"[{path[-1]}]"
     options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     stream = stream_source(spark, "parquet", options, snapshot.schema, pattern)
-    cores = spark.sparkContext.defaultParallelism
-    if len(snapshot.inputFiles()) < cores:
+    cores = default_parallelism(spark)
+    if cores and len(snapshot.inputFiles()) < cores:
         stream = stream.repartition(cores)
     return stream
 
