@@ -53,20 +53,42 @@ def chained_rollup_cells(
     fine_seconds: int = FINE_WINDOW_SECONDS,
     coarse_seconds: int = COARSE_WINDOW_SECONDS,
     time_col: str = "time_stamp",
+    keep_fine: bool = False,
 ) -> DataFrame:
     """Fine window counts merged into coarse windows within one plan.
 
     The coarse window is taken over the fine window itself, so a streaming
-    query chains both aggregations under the input watermark.
+    query chains both aggregations under the input watermark. With
+    ``keep_fine`` each coarse cell also carries its per-fine-window counts in
+    ``fine`` (at most coarse / fine entries), so one query can publish both
+    levels.
     """
     check_multiple(coarse_seconds, fine_seconds)
     fine = outcomes.groupBy(_tumbling(time_col, fine_seconds).alias("_fw"), "true_label", "prediction").agg(
         F.count(F.lit(1)).alias("n")
     )
+    aggs = [F.sum("n").alias("n")]
+    if keep_fine:
+        parts = F.struct(F.col("_fw.start").alias("window_start"), F.col("_fw.end").alias("window_end"), F.col("n"))
+        aggs.append(F.collect_list(parts).alias("fine"))
     coarse = fine.groupBy(F.window(F.col("_fw"), f"{int(coarse_seconds)} seconds").alias("_w"), "true_label", "prediction").agg(
-        F.sum("n").alias("n")
+        *aggs
     )
-    return _flatten_window(coarse)
+    if not keep_fine:
+        return _flatten_window(coarse)
+    return coarse.select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "true_label",
+        "prediction",
+        "n",
+        "fine",
+    )
+
+
+def fine_cells_of(chained: DataFrame) -> DataFrame:
+    """The fine-window cells carried by ``chained_rollup_cells(..., keep_fine=True)``."""
+    return chained.select("true_label", "prediction", F.inline("fine")).select(*CELL_COLUMNS)
 
 
 def merge_cells(cells: DataFrame, keys: Sequence[str] = ("window_start", "window_end")) -> DataFrame:

@@ -1,16 +1,14 @@
-"""The whole monitor as supervised streaming queries.
-
-Two queries read the sample and label streams:
-
-- the **fine** query counts outcomes into fine windows (append mode, each
-  window emitted once) and publishes one fine matrix per window;
-- the **main** query chains the fine and coarse window aggregations in one
-  plan, so both use the input watermark, and for every micro-batch of closed
-  coarse windows publishes the coarse matrices and the metric records.
-
-Both publish through idempotent ``foreachBatch`` sinks with a batch ledger
-and keep their own checkpoints. The monitor stops every query as soon as one
-ends or fails.
+"""The whole monitor as one supervised streaming query.
+
+The query reads the sample and label streams, joins them under watermarks and
+chains the fine and coarse window aggregations in one plan, so both close
+under the input watermark. Each coarse cell also carries its per-fine-window
+counts (at most coarse / fine entries), so for every micro-batch of closed
+coarse windows the query publishes the fine matrices, the coarse matrices and
+the metric records, ingesting and joining the inputs only once. Publishing
+goes through an idempotent ``foreachBatch`` sink with a batch ledger, and the
+query keeps its own checkpoint. ``run_monitor`` stops every query as soon as
+one ends or fails.
 """
 
 from __future__ import annotations
@@ -58,19 +56,14 @@ def build_monitor(
     labels_raw: DataFrame,
     model: LinearModel,
     settings: MonitorSettings = MonitorSettings(),
-) -> tuple[DataFrame, DataFrame]:
-    """The fine-cell stream and the chained coarse-cell stream of one monitor."""
+) -> DataFrame:
+    """Coarse-window cells of one monitor, each carrying its fine-window counts."""
     confusion.check_multiple(settings.coarse_seconds, settings.fine_seconds)
     metrics.check_names(settings.names)
-
-    def outcomes() -> DataFrame:
-        s = stages.ingest_samples_stream(samples_raw, settings.delay)
-        lab = stages.ingest_labels_stream(labels_raw, settings.delay)
-        return stages.outcome_stream(s, lab, model, settings.tolerance_seconds)
-
-    fine = stages.fine_cells_stream(outcomes(), settings.fine_seconds)
-    chained = confusion.chained_rollup_cells(outcomes(), settings.fine_seconds, settings.coarse_seconds)
-    return fine, chained
+    s = stages.ingest_samples_stream(samples_raw, settings.delay)
+    lab = stages.ingest_labels_stream(labels_raw, settings.delay)
+    outcomes = stages.outcome_stream(s, lab, model, settings.tolerance_seconds)
+    return confusion.chained_rollup_cells(outcomes, settings.fine_seconds, settings.coarse_seconds, keep_fine=True)
 
 
 def start_monitor(
@@ -81,28 +74,27 @@ def start_monitor(
     settings: MonitorSettings = MonitorSettings(),
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Start the fine and main queries under ``root``; returns the running queries."""
+    """Start the monitor query under ``root``; returns the running queries."""
     paths = MonitorPaths(root)
-    fine, chained = build_monitor(samples_raw, labels_raw, model, settings)
+    chained = build_monitor(samples_raw, labels_raw, model, settings)
     names = list(settings.names)
 
-    fine_sink = IdempotentBatchSink(
-        paths.fine_checkpoint,
-        paths.fine_ledger,
-        {paths.fine_cells: lambda b: b, paths.fine_messages: _matrix_messages},
-    )
-    main_sink = IdempotentBatchSink(
-        paths.main_checkpoint,
-        paths.main_ledger,
+    def coarse(b: DataFrame) -> DataFrame:
+        return b.select(*confusion.CELL_COLUMNS)
+
+    sink = IdempotentBatchSink(
+        paths.checkpoint,
+        paths.ledger,
         {
-            paths.coarse_cells: lambda b: b,
-            paths.coarse_messages: _matrix_messages,
-            paths.metric_records: lambda b: stages.window_metrics(b, names),
+            paths.fine_cells: confusion.fine_cells_of,
+            paths.fine_messages: lambda b: _matrix_messages(confusion.fine_cells_of(b)),
+            paths.coarse_cells: coarse,
+            paths.coarse_messages: lambda b: _matrix_messages(coarse(b)),
+            paths.metric_records: lambda b: stages.window_metrics(coarse(b), names),
         },
     )
-    q_fine = stream_sink(fine, "parquet", paths.fine_checkpoint, "append", trigger=trigger, foreach_batch=fine_sink).start()
-    q_main = stream_sink(chained, "parquet", paths.main_checkpoint, "append", trigger=trigger, foreach_batch=main_sink).start()
-    return [q_fine, q_main]
+    query = stream_sink(chained, "parquet", paths.checkpoint, "append", trigger=trigger, foreach_batch=sink).start()
+    return [query]
 
 
 def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:

@@ -81,4 +81,38 @@ def test_run_monitor_stops_every_query(spark, data_root, tmp_path):
     source = {"format": "parquet", "schema": schema, "options": {"path": f"{tables_dir}/sample_messages.parque[t]"}}
     labels = {"format": "parquet", "schema": schema, "options": {"path": f"{tables_dir}/label_messages.parque[t]"}}
     queries = run_monitor(spark, source, labels, model, str(tmp_path), trigger={"processingTime": "1 second"}, timeout_seconds=20)
-    assert len(queries) == 2 and not any(q.isActive for q in queries)
+    assert queries and not any(q.isActive for q in queries)
+
+
+def test_monitor_publishes_fine_and_coarse_matrices(spark, odd, tmp_path):
+    from classwatch.operators.scoring import LinearModel
+    from classwatch.sources.matrix_text import with_parsed_matrix
+    from classwatch.streaming.io import run_to_completion, table_stream
+    from classwatch.streaming.monitor import MonitorPaths, start_monitor
+    from classwatch.streaming.sinks import read_published
+
+    model = LinearModel.from_coefficients(spark.read.parquet(f"{odd}/model_coefficients.parquet"), "wine-sgd-v1")
+    root = str(tmp_path)
+    queries = start_monitor(
+        table_stream(spark, odd, "sample_messages"), table_stream(spark, odd, "label_messages"), model, root,
+        trigger={"availableNow": True},
+    )
+    run_to_completion(queries)
+    paths = MonitorPaths(root)
+    coarse = read_published(spark, paths.coarse_cells)
+    closed = coarse.agg(F.max("window_end")).first()[0]
+    fine = read_published(spark, paths.fine_cells).select("window_start", "window_end", "true_label", "prediction", "n")
+    want_fine = batch.fine_window_cells(spark, odd).where(F.col("window_end") <= F.lit(closed))
+    assert_same_rows(fine.toPandas(), want_fine.toPandas())
+    from classwatch.operators import confusion
+
+    direct = confusion.rollup_cells(batch.fine_window_cells(spark, odd)).where(F.col("window_end") <= F.lit(closed))
+    assert_same_rows(coarse.select(*confusion.CELL_COLUMNS).toPandas(), direct.toPandas())
+    published = read_published(spark, paths.fine_messages)
+    messages = with_parsed_matrix(
+        published.select(F.get_json_object("value", "$.confusion_matrix").alias("confusion_matrix"))
+    )
+    total = messages.select(F.explode("cells").alias("c")).agg(F.sum("c.n")).first()[0]
+    assert total == fine.agg(F.sum("n")).first()[0]
+    ledger = read_published(spark, paths.ledger)
+    assert ledger.where("end_time is null").count() == 0
