@@ -1,7 +1,8 @@
 """Writing job outputs to the shared work folder and reading them back.
 
 Outputs go under the folder the cluster names in ``spark.checkpoint.dir``
-(or an explicit path), never to a machine-local temporary folder. Writing an
+(or an explicit path, or the session's warehouse folder when neither is
+given), never to a machine-local temporary folder. Writing an
 intermediate table and reading it back also cuts lineage, so a lost executor
 only recomputes from the last written table.
 """
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A session that names none falls back to its warehouse folder, where the
+    cluster keeps managed tables.
+    """
     try:
         path = spark.sparkContext.getCheckpointDir()
     except Exception:  # a Spark Connect session has no SparkContext
         path = None
     path = path or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/classwatch-work"
     return path.rstrip("/")
 
 

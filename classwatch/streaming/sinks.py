@@ -83,9 +83,10 @@ class IdempotentBatchSink:
             return
         start = _now()
         self.ledger.record(spark, qid, batch_id, start, None)
+        # one full pass materializes the micro-batch (and runs its stateful plan) once for every output
         batch = batch.persist()
         try:
-            if not batch.isEmpty():
+            if batch.count() > 0:
                 for folder, build in self.outputs.items():
                     build(batch).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/query_id={qid}/batch_id={batch_id}")
         finally:
