@@ -27,6 +27,23 @@ def stream_source(
     return reader.load(path) if path else reader.load()
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records in the message envelope: msg_offset, msg_partition, msg_key, broker_ts, value."""
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("msg_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("value"),
+    )
+
+
+def message_stream(spark: SparkSession, source: dict) -> DataFrame:
+    """A message stream from ``{"format": ..., "options": {...}, "schema": ...}``; Kafka records are mapped to the envelope."""
+    stream = stream_source(spark, source["format"], source.get("options"), source.get("schema"))
+    return from_kafka(stream) if source["format"] == "kafka" else stream
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a file stream (new files are picked up as they land).
 

@@ -24,7 +24,7 @@ from classwatch.operators import confusion, metrics
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS
 from classwatch.operators.scoring import LinearModel
 from classwatch.streaming import stages
-from classwatch.streaming.io import stream_sink, stream_source, supervise, to_messages
+from classwatch.streaming.io import message_stream, stream_sink, supervise, to_messages
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
 
 
@@ -123,8 +123,8 @@ def run_monitor(
     ``{"format": "kafka", "options": {"kafka.bootstrap.servers": ..., "subscribe": "samples",
     "maxOffsetsPerTrigger": "1000"}}``. The default trigger publishes every 60 seconds.
     """
-    samples = stream_source(spark, samples_source["format"], samples_source.get("options"), samples_source.get("schema"))
-    labels = stream_source(spark, labels_source["format"], labels_source.get("options"), labels_source.get("schema"))
+    samples = message_stream(spark, samples_source)
+    labels = message_stream(spark, labels_source)
     queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"})
     supervise(spark, queries, timeout_seconds)
     return queries

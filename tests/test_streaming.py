@@ -116,3 +116,17 @@ def test_monitor_publishes_fine_and_coarse_matrices(spark, odd, tmp_path):
     assert total == fine.agg(F.sum("n")).first()[0]
     ledger = read_published(spark, paths.ledger)
     assert ledger.where("end_time is null").count() == 0
+
+
+def test_kafka_records_map_to_the_envelope(spark):
+    import datetime as dt
+
+    from classwatch.sources.messages import clean_labels
+    from classwatch.streaming.io import from_kafka
+
+    # made-up Kafka records for the test
+    rows = [(b"dev-1", b'{"id": "a", "true_label": "2.0", "time_stamp": "2026-03-02 00:00:01"}', "labels", 3, 17,
+             dt.datetime(2026, 3, 2, 0, 0, 2), 0)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    clean = clean_labels(from_kafka(spark.createDataFrame(rows, schema))).collect()
+    assert [(r.msg_offset, r.id, r.true_label) for r in clean] == [(17, "a", "2")]
