@@ -96,8 +96,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str, coarse_seconds: int = co
     """Partial matrices read as a stream and merged into coarse windows, each emitted once."""
     confusion.check_multiple(coarse_seconds, confusion.FINE_WINDOW_SECONDS)
     root = MonitorPaths(new_output(spark, "rollup_stream"))
-    cells = stages.partial_matrix_stream(table_stream(spark, tables_dir, tables.MATRIX_MESSAGES))
-    coarse = stages.rollup_stream(cells, coarse_seconds)
+    coarse = stages.rollup_partials_stream(table_stream(spark, tables_dir, tables.MATRIX_MESSAGES), coarse_seconds)
 
     def messages(batch: DataFrame) -> DataFrame:
         return to_messages(confusion.window_matrices(batch))

@@ -65,21 +65,36 @@ def coarse_cells_stream(
     return confusion.rollup_cells(fine_cells.withWatermark("window_start", delay), coarse_seconds, fine_seconds)
 
 
-def partial_matrix_stream(matrix_messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Partial-matrix messages as cells, replayed copies counted once.
-
-    Replays share (query_id, batch_id, window_start); the deduplication state
-    is evicted behind the watermark on window_start.
+def rollup_partials_stream(
+    matrix_messages: DataFrame,
+    coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS,
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Partial-matrix messages merged into coarse windows; each window is emitted once.
+
+    The watermark is set on the raw messages, so every message (usable or not)
+    advances it, and a partial is late only when its coarse window has closed.
+    One stateful aggregation does the work, so late rows are judged against
+    the watermark of the batch before, as a one-by-one rollup expects.
+    Replayed copies share (query_id, batch_id, window_start) and the same
+    counts, so each coarse cell keeps the set of its distinct contributions
+    (bounded by the partials feeding that cell) and sums it when the window
+    closes.
     """
-    keyed = matrix_messages.withWatermark("window_start", delay).dropDuplicates(
-        ["query_id", "batch_id", "window_start"]
+    confusion.check_multiple(coarse_seconds, confusion.FINE_WINDOW_SECONDS)
+    marked = matrix_messages.withWatermark("window_start", delay)
+    cells = explode_cells(marked, ["query_id", "batch_id", "window_start"])
+    part = F.struct("query_id", "batch_id", F.unix_micros("window_start").alias("fine"), "n")
+    summed = cells.groupBy(
+        F.window(F.col("window_start"), f"{int(coarse_seconds)} seconds").alias("_cw"), "true_label", "prediction"
+    ).agg(F.collect_set(part).alias("_parts"))
+    return summed.select(
+        F.col("_cw.start").alias("window_start"),
+        F.col("_cw.end").alias("window_end"),
+        "true_label",
+        "prediction",
+        F.aggregate("_parts", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("n"),
     )
-    return explode_cells(keyed, ["window_start", "window_end"])
-
-
-def rollup_stream(cells: DataFrame, coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS) -> DataFrame:
-    """Coarse-window sums of partial cells; each coarse window is emitted once in append mode."""
-    return confusion.rollup_cells(cells, coarse_seconds)
 
 
 def report_stream(rollup_messages: DataFrame, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:

@@ -130,3 +130,30 @@ def test_kafka_records_map_to_the_envelope(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     clean = clean_labels(from_kafka(spark.createDataFrame(rows, schema))).collect()
     assert [(r.msg_offset, r.id, r.true_label) for r in clean] == [(17, "a", "2")]
+
+
+def test_rollup_stream_late_drops_follow_the_one_by_one_rule(spark, tmp_path):
+    import datetime as dt
+
+    from classwatch.streaming.io import run_to_completion, stream_sink, stream_source
+    from classwatch.streaming.stages import rollup_partials_stream
+    from tests.util import MATRIX_SCHEMA, ts
+
+    # minutes 1, 4, 2, 6, 3, 20 arrive one at a time; a replayed copy of minute 1 counts once
+    rows = []
+    for i, m in enumerate([1, 4, 2, 6, 3, 20]):
+        start = ts("2026-03-02 00:00:00") + dt.timedelta(minutes=m)
+        rows.append((i, "q", i, start, start + dt.timedelta(minutes=1), '{"1":{"1":1}}', start))
+    rows.insert(1, (99, "q", 0, rows[0][3], rows[0][4], '{"1":{"1":1}}', rows[0][6]))
+    schema = spark.createDataFrame([], MATRIX_SCHEMA).schema
+    inbox, out, cp = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for k, row in enumerate(rows):
+        spark.createDataFrame([row], MATRIX_SCHEMA).coalesce(1).write.parquet(f"{inbox}/part={k:02d}")
+        source = stream_source(spark, "parquet", {}, schema, inbox + "/*")
+        query = stream_sink(
+            rollup_partials_stream(source), "parquet", cp, "append", options={"path": out},
+            trigger={"availableNow": True},
+        ).start()
+        run_to_completion([query])
+    got = {(r.window_start.minute, r.n) for r in spark.read.parquet(out).collect()}
+    assert got == {(0, 3), (5, 1)}
