@@ -107,3 +107,26 @@ def feature_drift(outcomes: DataFrame, features: list[str]) -> DataFrame:
     ref_mean = F.first("mean").over(first)
     ref_std = F.first("stddev").over(first)
     return long.withColumn("z_shift", F.try_divide(F.col("mean") - ref_mean, ref_std))
+
+
+def publish_latency(messages: DataFrame, stage: str, accuracy: int = 10_000) -> DataFrame:
+    """Daily delay from window end to publication (broker_ts) of matrix messages, in seconds.
+
+    Negative delays mean a partial was published before its window ended (a
+    micro-batch that closes early). Quantiles are approximate sketches with
+    rank error about 1 / ``accuracy``; counts and extremes are exact.
+    """
+    delay = (F.unix_micros("broker_ts") - F.unix_micros("window_end")).cast("double") / 1e6
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    agg = messages.groupBy(utc_day(F.col("window_end")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"), q.alias("_q"), F.max(delay).alias("delay_max")
+    )
+    return agg.select(
+        F.lit(stage).alias("stage"),
+        "day",
+        "n_messages",
+        F.col("_q")[0].alias("delay_p50"),
+        F.col("_q")[1].alias("delay_p90"),
+        F.col("_q")[2].alias("delay_p99"),
+        "delay_max",
+    )

@@ -417,6 +417,14 @@ def feature_drift(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_
     )
 
 
+def publish_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay between window end and publication for partial and coarse matrix messages."""
+    cols = ["window_end", "broker_ts"]
+    partial = tables.read_table(spark, tables_dir, tables.MATRIX_MESSAGES).select(*cols)
+    coarse = tables.read_table(spark, tables_dir, tables.ROLLUP_MESSAGES).select(*cols)
+    return analysis.publish_latency(partial, "partials").unionByName(analysis.publish_latency(coarse, "rollups"))
+
+
 def label_coverage(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """Hourly share of clean samples that got at least one label within the tolerance."""
     samples = _clean_samples(spark, tables_dir)

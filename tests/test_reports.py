@@ -140,3 +140,18 @@ def test_delimited_file_round_trip(spark, sf, tmp_path):
     assert back.columns == records.columns
     assert back.count() == records.count()
     assert dict(back.dtypes)["record_no"] == "string"
+
+
+def test_publish_latency_matches_brute_force(spark, sf):
+    got = {(r.stage, r.day): r for r in batch.publish_latency(spark, sf).collect()}
+    for stage, table in (("partials", "matrix_messages"), ("rollups", "rollup_messages")):
+        df = spark.read.parquet(os.path.join(sf, f"{table}.parquet")).select(
+            F.to_date("window_end").alias("day"),
+            ((F.unix_micros("broker_ts") - F.unix_micros("window_end")) / 1e6).alias("d"),
+        ).toPandas()
+        for day, grp in df.groupby("day"):
+            row = got[(stage, day)]
+            values = sorted(grp["d"])
+            assert row.n_messages == len(values) and abs(row.delay_max - values[-1]) < 1e-9
+            rank = values.index(min(values, key=lambda v: abs(v - row.delay_p50))) + 1
+            assert abs(rank - math.ceil(0.5 * len(values))) <= 0.01 * len(values) + 1
