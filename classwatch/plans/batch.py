@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.functions.times import utc_day
 from classwatch.operators import analysis, confusion, ledger, metrics, partials, quality
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, band_join, join_labels as pair_labels
@@ -159,9 +158,10 @@ def window_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_matrix_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One JSON message per 60 s window, written to a message folder."""
+    base = output or new_output(spark, "matrix_messages")
     messages = confusion.encode_matrix_messages(window_matrices(spark, tables_dir))
-    written = publish(spark, messages, "matrix_messages", output)
-    write_messages(written, (output or new_output(spark, "matrix_messages")) + "-text")
+    written = publish(spark, messages, "matrix_messages", f"{base}/table")
+    write_messages(written, f"{base}/messages")
     return written
 
 
@@ -295,30 +295,124 @@ def message_overall_metrics(spark: SparkSession, tables_dir: str, names: Sequenc
     return metrics.overall_metrics(_rollup_summaries(spark, tables_dir), MESSAGE_KEYS, list(names))
 
 
-def class_counts(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_counts"])
-def metric_acc(spark, tables_dir): return message_class_metrics(spark, tables_dir, ["ACC"])
-def metric_g(spark, tables_dir): return message_class_metrics(spark, tables_dir, ["G"])
-def metric_dp(spark, tables_dir): return message_class_metrics(spark, tables_dir, ["DP"])
-def metric_cen(spark, tables_dir): return message_class_metrics(spark, tables_dir, ["CEN"])
-def metric_mcen(spark, tables_dir): return message_class_metrics(spark, tables_dir, ["MCEN"])
-def class_rates(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_rates"])
-def class_f_scores(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_f_scores"])
-def class_correlation_scores(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_correlation_scores"])
-def class_curve_scores(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_curve_scores"])
-def class_ratios(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_ratios"])
-def class_balance(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_balance"])
-def class_adjusted_scores(spark, tables_dir): return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_adjusted_scores"])
-def overall_accuracy(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_accuracy"])
-def macro_micro_scores(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["macro_micro_scores"])
-def overall_kappa_family(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_kappa_family"])
-def gwet_ac1(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["gwet_ac1"])
-def krippendorff_alpha(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["krippendorff_alpha"])
-def overall_mcc(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_mcc"])
-def overall_association(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_association"])
-def goodman_kruskal_lambda(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["goodman_kruskal_lambda"])
-def adjusted_rand_index(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["adjusted_rand_index"])
-def overall_information(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_information"])
-def overall_cen(spark, tables_dir): return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_cen"])
+def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-vs-rest counts per class (TP, FN, FP, TN and the margins) of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_counts"])
+
+
+def metric_acc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class one-vs-rest accuracy of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, ["ACC"])
+
+
+def metric_g(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class G-measure (geometric mean of precision and recall) of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, ["G"])
+
+
+def metric_dp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class discriminant power of every coarse matrix message; null where a one-vs-rest count is zero."""
+    return message_class_metrics(spark, tables_dir, ["DP"])
+
+
+def metric_cen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class confusion entropy of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, ["CEN"])
+
+
+def metric_mcen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class modified confusion entropy of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, ["MCEN"])
+
+
+def class_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class recall, specificity, precision, NPV, their complements, error rate and prevalence."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_rates"])
+
+
+def class_f_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class F1, F0.5 and F2 of every coarse matrix message."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_f_scores"])
+
+
+def class_correlation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class Matthews correlation, Jaccard index, informedness and markedness."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_correlation_scores"])
+
+
+def class_curve_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class geometric mean, single-point ROC and PR areas and classification success index."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_curve_scores"])
+
+
+def class_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class likelihood ratios, diagnostic odds ratio, Yule's Q, lift and information score."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_ratios"])
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class chance agreement, class imbalance and overlap measures."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_balance"])
+
+
+def class_adjusted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class adjusted geometric mean and adjusted F-score."""
+    return message_class_metrics(spark, tables_dir, metrics.GROUPS["class_adjusted_scores"])
+
+
+def overall_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall accuracy with standard error, 95% interval, losses and no-information rate per message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_accuracy"])
+
+
+def macro_micro_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Macro and micro averages of recall, precision and F1, class-averaged ROC areas and class balance accuracy."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["macro_micro_scores"])
+
+
+def overall_kappa_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohen's kappa, Scott's pi and Bennett's S per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_kappa_family"])
+
+
+def gwet_ac1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gwet's first-order agreement coefficient per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["gwet_ac1"])
+
+
+def krippendorff_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Krippendorff's nominal alpha between true and predicted labels per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["krippendorff_alpha"])
+
+
+def overall_mcc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multiclass Matthews correlation per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_mcc"])
+
+
+def overall_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-squared, degrees of freedom, phi squared, Cramer's V and Pearson's C per message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_association"])
+
+
+def goodman_kruskal_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goodman and Kruskal's lambda in both directions per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["goodman_kruskal_lambda"])
+
+
+def adjusted_rand_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted Rand index between true and predicted partitions per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["adjusted_rand_index"])
+
+
+def overall_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entropies, mutual information, cross entropy and KL divergence in bits per message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_information"])
+
+
+def overall_cen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall confusion entropy per coarse matrix message."""
+    return message_overall_metrics(spark, tables_dir, metrics.GROUPS["overall_cen"])
 
 
 def metric_report(spark: SparkSession, tables_dir: str, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
