@@ -168,3 +168,16 @@ def test_square_matrix(spark, rollups):
     assert per[2] == {("1", "1"): 0, ("1", "2"): 3, ("2", "1"): 0, ("2", "2"): 0}
     assert len(per[0]) == 9 and per[0][("3", "1")] == 0
     assert set(per) == {0, 1, 2, 7, 11}
+
+
+def test_adjusted_scores_worked_matrix(spark, rollups):
+    rows = by_key(batch.class_adjusted_scores(spark, rollups).collect(), "msg_offset", "class_label")
+    # class 1: TP 5, FN 1, FP 2, TN 8, N 10, POP 16
+    tpr, tnr, nn = 5 / 6, 8 / 10, 10 / 16
+    agm = (math.sqrt(tpr * tnr) + tnr * nn) / (1 + nn)
+    f2 = 5 * 5 / (5 * 5 + 2 + 4 * 1)
+    inv_f05 = 1.25 * 8 / (1.25 * 8 + 1 + 0.25 * 2)
+    assert approx(rows[(0, "1")].AGM, agm)
+    assert approx(rows[(0, "1")].AGF, math.sqrt(f2 * inv_f05))
+    # a class never predicted has TPR 0, so AGM is 0
+    assert rows[(2, "1")].AGM == 0.0

@@ -155,3 +155,39 @@ def test_publish_latency_matches_brute_force(spark, sf):
             assert row.n_messages == len(values) and abs(row.delay_max - values[-1]) < 1e-9
             rank = values.index(min(values, key=lambda v: abs(v - row.delay_p50))) + 1
             assert abs(rank - math.ceil(0.5 * len(values))) <= 0.01 * len(values) + 1
+
+
+def test_quarantine_and_clean_samples_partition_the_log(spark, sf):
+    clean = batch.ingest_samples(spark, sf).select("msg_offset")
+    bad = batch.invalid_sample_messages(spark, sf).select("msg_offset")
+    every = spark.read.parquet(os.path.join(sf, "sample_messages.parquet")).select("msg_offset")
+    assert clean.join(bad, "msg_offset").count() == 0
+    assert clean.unionByName(bad).exceptAll(every).count() == 0
+    assert every.exceptAll(clean.unionByName(bad)).count() == 0
+
+
+def test_encoded_messages_round_trip(spark, sf):
+    from classwatch.sources.matrix_text import explode_cells
+
+    encoded = batch.encode_matrix_messages(spark, sf)
+    decoded = encoded.select(
+        F.to_timestamp(F.get_json_object("value", "$.window_start")).alias("window_start"),
+        F.to_timestamp(F.get_json_object("value", "$.window_end")).alias("window_end"),
+        F.get_json_object("value", "$.confusion_matrix").alias("confusion_matrix"),
+        F.col("window_start").alias("_ws"),
+    )
+    assert decoded.where("window_start <> _ws").count() == 0
+    cells = explode_cells(decoded, ["window_start", "window_end"])
+    want = batch.fine_window_cells(spark, sf)
+    assert cells.exceptAll(want).count() == 0 and want.exceptAll(cells).count() == 0
+
+
+def test_metric_report_agrees_with_metric_jobs(spark, sf):
+    report = batch.metric_report(spark, sf, ["ACC", "CEN", "Overall_ACC"])
+    per_class = report.select("msg_offset", F.explode("ACC").alias("class_label", "ACC"))
+    acc = batch.metric_acc(spark, sf).select("msg_offset", "class_label", "ACC")
+    assert per_class.where("ACC is not null").exceptAll(acc).count() == 0
+    assert acc.exceptAll(per_class).count() == 0
+    overall = report.select("msg_offset", F.col("Overall_ACC")["Overall_ACC"].alias("v")).where("v is not null")
+    direct = batch.overall_accuracy(spark, sf).select("msg_offset", F.col("Overall_ACC").alias("v"))
+    assert overall.exceptAll(direct).count() == 0 and direct.exceptAll(overall).count() == 0
