@@ -21,7 +21,8 @@ from classwatch.operators.scoring import LinearModel
 from classwatch.sources import tables
 from classwatch.sources.sinks import new_output
 from classwatch.streaming import stages
-from classwatch.streaming.io import run_to_completion, stream_sink, table_stream, to_messages
+from classwatch.sources.tables import default_parallelism
+from classwatch.streaming.io import run_to_completion, start, stream_sink, table_stream, to_messages
 from classwatch.streaming.monitor import MonitorPaths, MonitorSettings, read_metric_records, start_monitor
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
 
@@ -31,7 +32,8 @@ ONCE = {"availableNow": True}
 
 def _to_files(df: DataFrame, root: str, trigger: dict = ONCE) -> str:
     out = f"{root}/out"
-    q = stream_sink(df, "parquet", f"{root}/checkpoint", "append", options={"path": out}, trigger=trigger).start()
+    writer = stream_sink(df, "parquet", f"{root}/checkpoint", "append", options={"path": out}, trigger=trigger)
+    q = start(writer, df.sparkSession, default_parallelism(df.sparkSession))
     run_to_completion([q])
     return out
 
@@ -52,9 +54,8 @@ def start_stream_join(
     pairs = join_labels(s, lab, tolerance_seconds).select(
         "sample_offset", "label_offset", "id", "time_stamp", "label_time", "true_label"
     )
-    return stream_sink(
-        pairs, "parquet", f"{root}/checkpoint", "append", options={"path": f"{root}/out"}, trigger=trigger
-    ).start()
+    writer = stream_sink(pairs, "parquet", f"{root}/checkpoint", "append", options={"path": f"{root}/out"}, trigger=trigger)
+    return start(writer, spark, default_parallelism(spark))
 
 
 def stream_join(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
@@ -85,7 +86,7 @@ def partials_stream(
         return matrices.select("window_start", "window_end", F.to_json("confusion_matrix").alias("confusion_matrix"))
 
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.partials: partial_matrices})
-    q = stream_sink(outcomes, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink).start()
+    q = start(stream_sink(outcomes, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
     return read_published(spark, root.partials).select(
         "query_id", "batch_id", "window_start", "window_end", "confusion_matrix"
@@ -102,7 +103,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str, coarse_seconds: int = co
         return to_messages(confusion.window_matrices(batch))
 
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.cells: lambda b: b, root.messages: messages})
-    q = stream_sink(coarse, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink).start()
+    q = start(stream_sink(coarse, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
     return read_published(spark, root.cells).select(*confusion.CELL_COLUMNS)
 
@@ -113,7 +114,7 @@ def metrics_stream(spark: SparkSession, tables_dir: str, names: Sequence[str] =
     root = MonitorPaths(new_output(spark, "metrics_stream"))
     report = stages.report_stream(table_stream(spark, tables_dir, tables.ROLLUP_MESSAGES), names)
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.records: lambda b: b, root.messages: to_messages})
-    q = stream_sink(report, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink).start()
+    q = start(stream_sink(report, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
     return read_published(spark, root.records).select("msg_offset", "window_start", "window_end", *names)
 
@@ -129,6 +130,9 @@ def monitor_stream(
     root = root or new_output(spark, "monitor_stream")
     samples = table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES)
     labels = table_stream(spark, tables_dir, tables.LABEL_MESSAGES)
-    queries = start_monitor(samples, labels, _model(spark, tables_dir, model_id), root, settings, trigger=ONCE)
+    queries = start_monitor(
+        samples, labels, _model(spark, tables_dir, model_id), root, settings, trigger=ONCE,
+        partitions=default_parallelism(spark),
+    )
     run_to_completion(queries)
     return read_metric_records(spark, root, settings.names)

@@ -8,7 +8,8 @@ checkpoint and trigger. Message sinks write one JSON ``value`` per row.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,32 @@ def stream_sink(
     return writer
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start queries inside this block with ``partitions`` state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its shuffle (state) partition count in its checkpoint for good, so the
+    count is chosen here, at the first start, and the session is left as it was.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` with ``partitions`` state partitions (None keeps the session's)."""
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
 def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id Spark keeps in a query's checkpoint; it survives restarts from that checkpoint."""
     line = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()

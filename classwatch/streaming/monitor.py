@@ -23,7 +23,7 @@ from classwatch.operators import confusion, metrics
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS
 from classwatch.operators.scoring import LinearModel
 from classwatch.streaming import stages
-from classwatch.streaming.io import message_stream, stream_sink, supervise, to_messages
+from classwatch.streaming.io import message_stream, start, stream_sink, supervise, to_messages
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
 
 
@@ -72,8 +72,13 @@ def start_monitor(
     root: str,
     settings: MonitorSettings = MonitorSettings(),
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the monitor query under ``root``; returns the running queries."""
+    """Start the monitor query under ``root``; returns the running queries.
+
+    ``partitions`` fixes the state partitions at the first start of ``root``
+    (None keeps the session's shuffle partitions).
+    """
     paths = MonitorPaths(root)
     chained = build_monitor(samples_raw, labels_raw, model, settings)
     names = list(settings.names)
@@ -92,8 +97,8 @@ def start_monitor(
             paths.metric_records: lambda b: stages.window_metrics(coarse(b), names),
         },
     )
-    query = stream_sink(chained, "parquet", paths.checkpoint, "append", trigger=trigger, foreach_batch=sink).start()
-    return [query]
+    writer = stream_sink(chained, "parquet", paths.checkpoint, "append", trigger=trigger, foreach_batch=sink)
+    return [start(writer, chained.sparkSession, partitions)]
 
 
 def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
@@ -115,6 +120,7 @@ def run_monitor(
     settings: MonitorSettings = MonitorSettings(),
     trigger: dict | None = None,
     timeout_seconds: float | None = None,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Run the monitor on two stream sources until any query ends or fails, then stop them all.
 
@@ -124,6 +130,6 @@ def run_monitor(
     """
     samples = message_stream(spark, samples_source)
     labels = message_stream(spark, labels_source)
-    queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"})
+    queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"}, partitions)
     supervise(spark, queries, timeout_seconds)
     return queries
