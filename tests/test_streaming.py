@@ -41,12 +41,18 @@ def test_rollup_stream_equals_batch_except_open_windows(spark, odd):
 
 
 def test_monitor_stream_equals_batch_except_open_windows(spark, odd):
+    import datetime as dt
+
     got = streams.monitor_stream(spark, odd)
     want = batch.monitor_batch(spark, odd)
     assert got.count() == got.dropDuplicates(["window_start", "class_label"]).count()
-    closed = got.agg(F.max("window_end")).first()[0]
-    assert_same_rows(got.toPandas(), want.where(F.col("window_end") <= F.lit(closed)).toPandas())
-    assert want.where(F.col("window_end") > F.lit(closed)).select("window_start").distinct().count() <= 1
+    # windows ending at or before the final watermark (smaller input maximum minus 40 s) must all be there
+    s_max = batch.ingest_samples(spark, odd).agg(F.max("time_stamp")).first()[0]
+    l_max = batch.ingest_labels(spark, odd).agg(F.max("time_stamp")).first()[0]
+    final = min(s_max, l_max) - dt.timedelta(seconds=40)
+    closed = want.where(F.col("window_end") <= F.lit(final))
+    assert_same_rows(got.where(F.col("window_end") <= F.lit(final)).toPandas(), closed.toPandas())
+    assert got.join(want, ["window_start", "class_label"], "left_anti").count() == 0
 
 
 def test_partials_stream_counts_every_outcome_once(spark, odd):
