@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classwatch.functions.labels import normalize_label
 from classwatch.sources.messages import FEATURES, q
 
 INTERCEPT = "(intercept)"
@@ -163,4 +164,6 @@ def score_shipped_model(
             batch.columns = features
             yield pd.Series(model.predict(batch), dtype=object).astype(str)
 
-    return samples.withColumn(prediction_col, _predict(F.struct(*[q(f).alias(f) for f in features])))
+    # models may answer with numbers (1, 1.0); class keys are normalized like true labels
+    raw = _predict(F.struct(*[q(f).alias(f) for f in features]))
+    return samples.withColumn(prediction_col, normalize_label(raw))

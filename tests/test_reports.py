@@ -191,3 +191,19 @@ def test_metric_report_agrees_with_metric_jobs(spark, sf):
     overall = report.select("msg_offset", F.col("Overall_ACC")["Overall_ACC"].alias("v")).where("v is not null")
     direct = batch.overall_accuracy(spark, sf).select("msg_offset", F.col("Overall_ACC").alias("v"))
     assert overall.exceptAll(direct).count() == 0 and direct.exceptAll(overall).count() == 0
+
+
+def test_shipped_model_with_numeric_classes(spark):
+    import numpy as np
+
+    from classwatch.operators.scoring import score_shipped_model, ship_model
+
+    class FloatClasses:
+        """A made-up model answering with float class ids."""
+
+        def predict(self, frame):
+            return np.where(frame["Alcohol"].to_numpy() > 13, 2.0, 1.0)
+
+    samples = spark.createDataFrame([(1, 12.5), (2, 13.5)], "msg_offset bigint, Alcohol double")
+    got = score_shipped_model(samples, ship_model(spark, FloatClasses()), ["Alcohol"]).collect()
+    assert {r.msg_offset: r.prediction for r in got} == {1: "1", 2: "2"}
