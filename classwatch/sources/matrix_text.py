@@ -35,10 +35,6 @@ def _usable(m: Column) -> Column:
     )
 
 
-def parse_matrix(text: Column) -> Column:
-    """Nested map of a usable matrix text, or null (parses once per use; see ``with_parsed_matrix``)."""
-    m = F.from_json(text, MATRIX_TEXT_SCHEMA)
-    return F.when(_usable(m), m)
 
 
 def matrix_cells_array(m: Column) -> Column:

@@ -107,8 +107,6 @@ def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = m
     return recs.select("window_start", "window_end", "class_label", *names)
 
 
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return read_published(spark, folder).select(*confusion.CELL_COLUMNS)
 
 
 def run_monitor(

@@ -4,7 +4,8 @@
   30 s of event-time disorder plus 10 s of network allowance);
 - join: watermarked stream-stream band join, which evicts buffered rows once
   the watermark passes sample time plus tolerance;
-- fine cells: windowed counts in append mode, each window emitted once;
+- windows: fine and coarse windowed counts chained in append mode (see
+  ``confusion.chained_rollup_cells``), each window emitted once;
 - partials: stateless per-micro-batch matrices published through an
   idempotent ``foreachBatch`` sink that keeps a batch ledger;
 - rollup: partial matrices merged into coarse windows, watermarked on
@@ -14,7 +15,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,19 +50,8 @@ def outcome_stream(
     return join_labels(scored, labels, tolerance_seconds, sample_cols=["prediction"])
 
 
-def fine_cells_stream(outcomes: DataFrame, window_seconds: int = confusion.FINE_WINDOW_SECONDS) -> DataFrame:
-    """Windowed confusion cells, emitted once per window after the watermark passes its end."""
-    return confusion.window_cells(outcomes, window_seconds)
 
 
-def coarse_cells_stream(
-    fine_cells: DataFrame,
-    coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS,
-    fine_seconds: int = confusion.FINE_WINDOW_SECONDS,
-    delay: str = "0 seconds",
-) -> DataFrame:
-    """Fine cells merged into coarse windows, watermarked on window_start."""
-    return confusion.rollup_cells(fine_cells.withWatermark("window_start", delay), coarse_seconds, fine_seconds)
 
 
 def rollup_partials_stream(
@@ -109,6 +98,3 @@ def window_metrics(cells: DataFrame, names: Sequence[str] = metrics.DEFAULT_METR
     arrays = confusion.window_cell_arrays(cells)
     return metrics.class_metrics(arrays, ["window_start", "window_end"], list(names), "cells", None)
 
-
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
