@@ -552,17 +552,17 @@ def missing_data_sensitivity(
 ) -> DataFrame:
     """Outcome volume and accuracy when features go missing at several rates.
 
-    Each clean sample is copied once per rate, masked with a hashed draw,
-    dropped if any feature is then missing, scored and joined; all rates share
-    one join with the labels.
+    Masking touches only features, never the id or time the join uses, so the
+    samples are joined to their labels once; each pair is then copied per rate
+    (map-side), masked with a draw keyed by its sample, dropped if a feature is
+    missing and scored, and the counts aggregate map-side per rate.
     """
     model = _model(spark, tables_dir, model_id)
-    samples = _clean_samples(spark, tables_dir)
-    per_rate = samples.withColumn("p", F.explode(F.array(*[F.lit(float(r)) for r in rates])))
-    masked = mask_features(per_rate, FEATURES, F.col("p"), seed)
+    pairs = pair_labels(_clean_samples(spark, tables_dir), _clean_labels(spark, tables_dir), tolerance_seconds, sample_cols=FEATURES)
+    per_rate = pairs.withColumn("p", F.explode(F.array(*[F.lit(float(r)) for r in rates])))
+    masked = mask_features(per_rate, FEATURES, F.col("p"), seed, key="sample_offset")
     keep = F.lit(True)
     for f in FEATURES:
         keep = keep & q(f).isNotNull()
     scored = model.predict(masked.where(keep), "prediction")
-    pairs = pair_labels(scored, _clean_labels(spark, tables_dir), tolerance_seconds, sample_cols=["prediction", "p"])
-    return analysis.accuracy_by(pairs, ["p"]).select("p", "n_outcomes", "accuracy")
+    return analysis.accuracy_by(scored, ["p"]).select("p", "n_outcomes", "accuracy")
