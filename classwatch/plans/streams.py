@@ -88,7 +88,7 @@ def partials_stream(
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.partials: partial_matrices})
     q = start(stream_sink(outcomes, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
-    return read_published(spark, root.partials).select(
+    return read_published(spark, root.partials, root.ledger).select(
         "query_id", "batch_id", "window_start", "window_end", "confusion_matrix"
     )
 
@@ -105,7 +105,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str, coarse_seconds: int = co
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.cells: lambda b: b, root.messages: messages})
     q = start(stream_sink(coarse, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
-    return read_published(spark, root.cells).select(*confusion.CELL_COLUMNS)
+    return read_published(spark, root.cells, root.ledger).select(*confusion.CELL_COLUMNS)
 
 
 def metrics_stream(spark: SparkSession, tables_dir: str, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
@@ -116,7 +116,7 @@ def metrics_stream(spark: SparkSession, tables_dir: str, names: Sequence[str] =
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.records: lambda b: b, root.messages: to_messages})
     q = start(stream_sink(report, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
     run_to_completion([q])
-    return read_published(spark, root.records).select("msg_offset", "window_start", "window_end", *names)
+    return read_published(spark, root.records, root.ledger).select("msg_offset", "window_start", "window_end", *names)
 
 
 def monitor_stream(

@@ -35,8 +35,8 @@ def new_output(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to ``path`` (which must not exist yet) and return the written table."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,4 +50,4 @@ def publish(spark: SparkSession, df: DataFrame, name: str, output: str | None =
 
 def write_messages(df: DataFrame, path: str, value_col: str = "value") -> None:
     """Write one message per line (a folder of text files), as a topic would receive them."""
-    df.select(value_col).write.mode("overwrite").text(path)
+    df.select(value_col).write.mode("errorifexists").text(path)

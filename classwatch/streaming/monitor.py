@@ -103,7 +103,8 @@ def start_monitor(
 
 def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
     """Metric records published by the monitor under ``root`` (one row per window and class)."""
-    recs = read_published(spark, MonitorPaths(root).metric_records)
+    paths = MonitorPaths(root)
+    recs = read_published(spark, paths.metric_records, paths.ledger)
     return recs.select("window_start", "window_end", "class_label", *names)
 
 

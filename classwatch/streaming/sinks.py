@@ -1,17 +1,20 @@
 """Idempotent micro-batch publishing with a batch ledger.
 
-Each micro-batch's output is written to its own ``query_id=/batch_id=``
-partition with overwrite, and a ledger row per (query_id, batch_id) records
-when the batch started and finished. A batch whose ledger row is finished is
+Every attempt at a micro-batch writes its outputs into a fresh
+``query_id=/batch_id=/attempt=`` folder and logs ledger writes (started,
+then finished) to an append-only ledger. The current ledger is the latest
+write per (query_id, batch_id). A batch whose latest write is finished is
 skipped when Spark replays it after a restart; an unfinished one is redone
-and overwrites exactly what it had published, so replays never double count.
-The query id is the one Spark keeps in the checkpoint, so it survives
-restarts and a new checkpoint never reuses old batch ids.
+as a new attempt. Readers see only the attempt the ledger marks finished, so
+replays never double count and nothing is ever deleted. The query id is the
+one Spark keeps in the checkpoint, so it survives restarts and a new
+checkpoint never reuses old batch ids.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,7 +23,10 @@ from pyspark.sql import functions as F
 
 from classwatch.streaming.io import checkpoint_query_id
 
-LEDGER_SCHEMA = "query_id string, batch_id bigint, start_time timestamp, end_time timestamp, written_at timestamp"
+LEDGER_SCHEMA = (
+    "query_id string, batch_id bigint, attempt string, start_time timestamp, end_time timestamp, written_at timestamp"
+)
+KEY = ["query_id", "batch_id"]
 
 
 def _now() -> dt.datetime:
@@ -28,29 +34,37 @@ def _now() -> dt.datetime:
 
 
 class BatchLedger:
-    """One row per (query_id, batch_id), stored as one small partition per batch."""
+    """Append-only log of ledger writes, partitioned by query id."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _part(self, query_id: str, batch_id: int) -> str:
-        return f"{self.path}/query_id={query_id}/batch_id={batch_id}"
+    def record(
+        self, spark: SparkSession, query_id: str, batch_id: int, attempt: str, start: dt.datetime, end: dt.datetime | None
+    ) -> None:
+        row = spark.createDataFrame([(query_id, batch_id, attempt, start, end, _now())], LEDGER_SCHEMA)
+        row.coalesce(1).write.mode("append").partitionBy("query_id").parquet(self.path)
 
-    def is_finished(self, spark: SparkSession, query_id: str, batch_id: int) -> bool:
+    def writes(self, spark: SparkSession) -> DataFrame:
         try:
-            rows = spark.read.parquet(self._part(query_id, batch_id)).where(F.col("end_time").isNotNull()).limit(1)
-            return rows.count() > 0
+            df = spark.read.parquet(self.path)
         except AnalysisException:
-            return False
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return df.select(*[F.col(c) for c in ("query_id", "batch_id", "attempt", "start_time", "end_time", "written_at")])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per (query_id, batch_id): its latest write."""
+        latest = F.max_by(F.struct("attempt", "start_time", "end_time", "written_at"), F.struct("written_at", "attempt"))
+        out = self.writes(spark).groupBy(*KEY).agg(latest.alias("_w"))
+        return out.select(*KEY, "_w.attempt", "_w.start_time", "_w.end_time", "_w.written_at")
 
-    def record(self, spark: SparkSession, query_id: str, batch_id: int, start: dt.datetime, end: dt.datetime | None) -> None:
-        row = spark.createDataFrame([(start, end, _now())], "start_time timestamp, end_time timestamp, written_at timestamp")
-        row.coalesce(1).write.mode("overwrite").parquet(self._part(query_id, batch_id))
+    def finished(self, spark: SparkSession) -> DataFrame:
+        """(query_id, batch_id, attempt) of every batch whose latest write is finished."""
+        return self.current(spark).where(F.col("end_time").isNotNull()).select(*KEY, "attempt")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(
-            "query_id", F.col("batch_id").cast("long").alias("batch_id"), "start_time", "end_time", "written_at"
-        )
+    def is_finished(self, spark: SparkSession, query_id: str, batch_id: int) -> bool:
+        mine = self.current(spark).where((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id))
+        return mine.where(F.col("end_time").isNotNull()).limit(1).count() > 0
 
 
 class IdempotentBatchSink:
@@ -81,20 +95,27 @@ class IdempotentBatchSink:
         qid = self.query_id(spark)
         if self.ledger.is_finished(spark, qid, batch_id):
             return
+        attempt = f"a{uuid.uuid4().hex}"
         start = _now()
-        self.ledger.record(spark, qid, batch_id, start, None)
+        self.ledger.record(spark, qid, batch_id, attempt, start, None)
         # one full pass materializes the micro-batch (and runs its stateful plan) once for every output
         batch = batch.persist()
         try:
             if batch.count() > 0:
                 for folder, build in self.outputs.items():
-                    build(batch).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/query_id={qid}/batch_id={batch_id}")
+                    target = f"{folder.rstrip('/')}/query_id={qid}/batch_id={batch_id}/attempt={attempt}"
+                    build(batch).write.mode("errorifexists").parquet(target)
         finally:
             batch.unpersist()
-        self.ledger.record(spark, qid, batch_id, start, _now())
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything an idempotent sink published, with query_id and batch_id columns."""
-    df = spark.read.option("basePath", folder).parquet(folder)
-    return df.withColumn("batch_id", F.col("batch_id").cast("long"))
+        self.ledger.record(spark, qid, batch_id, attempt, start, _now())
+
+
+def read_published(spark: SparkSession, folder: str, ledger_path: str) -> DataFrame:
+    """What an idempotent sink published: only attempts its ledger marks finished."""
+    try:
+        df = spark.read.option("basePath", folder).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], "query_id string, batch_id bigint")
+    df = df.withColumns({"batch_id": F.col("batch_id").cast("long"), "attempt": F.col("attempt").cast("string")})
+    done = BatchLedger(ledger_path).finished(spark)
+    return df.join(done, ["query_id", "batch_id", "attempt"], "left_semi").drop("attempt")

@@ -95,7 +95,7 @@ def test_monitor_publishes_fine_and_coarse_matrices(spark, odd, tmp_path):
     from classwatch.sources.matrix_text import with_parsed_matrix
     from classwatch.streaming.io import run_to_completion, table_stream
     from classwatch.streaming.monitor import MonitorPaths, start_monitor
-    from classwatch.streaming.sinks import read_published
+    from classwatch.streaming.sinks import BatchLedger, read_published
 
     model = LinearModel.from_coefficients(spark.read.parquet(f"{odd}/model_coefficients.parquet"), "wine-sgd-v1")
     root = str(tmp_path)
@@ -105,23 +105,23 @@ def test_monitor_publishes_fine_and_coarse_matrices(spark, odd, tmp_path):
     )
     run_to_completion(queries)
     paths = MonitorPaths(root)
-    coarse = read_published(spark, paths.coarse_cells)
+    coarse = read_published(spark, paths.coarse_cells, paths.ledger)
     closed = coarse.agg(F.max("window_end")).first()[0]
-    fine = read_published(spark, paths.fine_cells).select("window_start", "window_end", "true_label", "prediction", "n")
+    fine = read_published(spark, paths.fine_cells, paths.ledger).select("window_start", "window_end", "true_label", "prediction", "n")
     want_fine = batch.fine_window_cells(spark, odd).where(F.col("window_end") <= F.lit(closed))
     assert_same_rows(fine.toPandas(), want_fine.toPandas())
     from classwatch.operators import confusion
 
     direct = confusion.rollup_cells(batch.fine_window_cells(spark, odd)).where(F.col("window_end") <= F.lit(closed))
     assert_same_rows(coarse.select(*confusion.CELL_COLUMNS).toPandas(), direct.toPandas())
-    published = read_published(spark, paths.fine_messages)
+    published = read_published(spark, paths.fine_messages, paths.ledger)
     messages = with_parsed_matrix(
         published.select(F.get_json_object("value", "$.confusion_matrix").alias("confusion_matrix"))
     )
     total = messages.select(F.explode("cells").alias("c")).agg(F.sum("c.n")).first()[0]
     assert total == fine.agg(F.sum("n")).first()[0]
-    ledger = read_published(spark, paths.ledger)
-    assert ledger.where("end_time is null").count() == 0
+    ledger = BatchLedger(paths.ledger).current(spark)
+    assert ledger.count() > 0 and ledger.where("end_time is null").count() == 0
 
 
 def test_kafka_records_map_to_the_envelope(spark):
