@@ -207,3 +207,29 @@ def test_shipped_model_with_numeric_classes(spark):
     samples = spark.createDataFrame([(1, 12.5), (2, 13.5)], "msg_offset bigint, Alcohol double")
     got = score_shipped_model(samples, ship_model(spark, FloatClasses()), ["Alcohol"]).collect()
     assert {r.msg_offset: r.prediction for r in got} == {1: "1", 2: "2"}
+
+
+def test_linear_scoring_ties_go_to_the_smallest_label(spark):
+    from classwatch.operators.scoring import score_linear
+
+    coefs = spark.createDataFrame(
+        [(1, "m", "9", "(intercept)", 1.0), (2, "m", "9", "Alcohol", 1.0),
+         (3, "m", "10", "(intercept)", 2.0), (4, "m", "10", "Alcohol", 0.0),
+         (5, "m", "2", "(intercept)", 0.0)],
+        "coef_id bigint, model_id string, class_label string, feature string, weight double",
+    )
+    samples = spark.createDataFrame([(1, 1.0), (2, 3.0), (3, 0.0)], "msg_offset bigint, Alcohol double")
+    got = {r.msg_offset: (r.prediction, r.score) for r in score_linear(samples, coefs, "m").collect()}
+    # offset 1 ties 9 and 10 at 2.0: "10" sorts before "9" as text
+    assert got == {1: ("10", 2.0), 2: ("9", 4.0), 3: ("10", 2.0)}
+
+
+def test_trained_coefficients_use_sample_feature_names(spark, sf, tmp_path):
+    from classwatch.sources.messages import FEATURES
+
+    out = str(tmp_path / "coefficients")
+    batch.train_wine_classifier(spark, sf, model_id="wine-lr-test", output=out)
+    coefs = spark.read.parquet(out)
+    assert coefs.columns == ["coef_id", "model_id", "class_label", "feature", "weight"]
+    assert {r.feature for r in coefs.select("feature").distinct().collect()} == set(FEATURES) | {"(intercept)"}
+    assert coefs.count() == 3 * 14 and coefs.select("coef_id").distinct().count() == 42
