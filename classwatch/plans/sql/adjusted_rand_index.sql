@@ -38,12 +38,12 @@ classes AS (
     UNION SELECT DISTINCT msg_offset, window_start, window_end, prediction FROM inner_rows WHERE msg_offset IN (SELECT msg_offset FROM usable)
 ),
 with_cells AS (SELECT DISTINCT msg_offset FROM cells),
-pop AS (SELECT msg_offset, sum(n) AS POP FROM cells GROUP BY ALL),
+pop AS (SELECT msg_offset, CAST(sum(n) AS BIGINT) AS POP FROM cells GROUP BY ALL),
 counts AS (
     SELECT c.msg_offset, c.window_start, c.window_end, c.class_label,
-           coalesce(sum(x.n) FILTER (WHERE x.true_label = c.class_label AND x.prediction = c.class_label), 0) AS TP,
-           coalesce(sum(x.n) FILTER (WHERE x.true_label = c.class_label), 0) AS P,
-           coalesce(sum(x.n) FILTER (WHERE x.prediction = c.class_label), 0) AS TOP,
+           CAST(coalesce(sum(x.n) FILTER (WHERE x.true_label = c.class_label AND x.prediction = c.class_label), 0) AS BIGINT) AS TP,
+           CAST(coalesce(sum(x.n) FILTER (WHERE x.true_label = c.class_label), 0) AS BIGINT) AS P,
+           CAST(coalesce(sum(x.n) FILTER (WHERE x.prediction = c.class_label), 0) AS BIGINT) AS TOP,
            any_value(p.POP) AS POP
     FROM classes c JOIN with_cells USING (msg_offset) JOIN pop p USING (msg_offset)
     LEFT JOIN cells x ON x.msg_offset = c.msg_offset

@@ -40,12 +40,12 @@ cells AS (
     FROM checked WHERE msg_offset IN (SELECT msg_offset FROM usable)
 ),
 merged AS (
-    SELECT window_start, window_end, true_label, prediction, sum(n) AS n FROM cells GROUP BY ALL
+    SELECT window_start, window_end, true_label, prediction, CAST(sum(n) AS BIGINT) AS n FROM cells GROUP BY ALL
 ),
 coarse AS (
     SELECT time_bucket(INTERVAL 300 SECOND, timezone('UTC', window_start), TIMESTAMP '1970-01-01') AS window_start,
            time_bucket(INTERVAL 300 SECOND, timezone('UTC', window_start), TIMESTAMP '1970-01-01') + INTERVAL 300 SECOND AS window_end,
-           true_label, prediction, sum(n) AS n
+           true_label, prediction, CAST(sum(n) AS BIGINT) AS n
     FROM merged GROUP BY ALL
 ),
 wclasses AS (
