@@ -14,14 +14,20 @@ def sf(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_lag_quantiles_rank_error_within_one_percent(spark, sf):
-    samples = batch.ingest_samples(spark, sf).select("id", F.col("time_stamp").alias("s"))
-    labels = batch.ingest_labels(spark, sf).select("id", F.col("time_stamp").alias("l"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(data_root, request):
+    """The regular tables and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
+def test_lag_quantiles_rank_error_within_one_percent(spark, scale):
+    samples = batch.ingest_samples(spark, scale).select("id", F.col("time_stamp").alias("s"))
+    labels = batch.ingest_labels(spark, scale).select("id", F.col("time_stamp").alias("l"))
     pairs = samples.join(labels, "id").where(F.abs(F.unix_micros("l") - F.unix_micros("s")) <= 86_400_000_000)
     lags = pairs.select(
         F.to_date("s").alias("day"), ((F.unix_micros("l") - F.unix_micros("s")) / 1e6).alias("lag")
     ).toPandas()
-    got = {r.day: r for r in batch.label_lag_quantiles(spark, sf).collect()}
+    got = {r.day: r for r in batch.label_lag_quantiles(spark, scale).collect()}
     assert set(got) == set(lags["day"])
     for day, grp in lags.groupby("day"):
         values = sorted(grp["lag"])
@@ -34,9 +40,9 @@ def test_lag_quantiles_rank_error_within_one_percent(spark, sf):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
-def test_missing_data_sensitivity_bounds(spark, sf):
-    rows = {r.p: r for r in batch.missing_data_sensitivity(spark, sf).collect()}
-    outcomes = batch.outcomes(spark, sf)
+def test_missing_data_sensitivity_bounds(spark, scale):
+    rows = {r.p: r for r in batch.missing_data_sensitivity(spark, scale).collect()}
+    outcomes = batch.outcomes(spark, scale)
     n0 = outcomes.count()
     a0 = outcomes.where("prediction = true_label").count() / n0
     assert rows[0.0].n_outcomes == n0 and abs(rows[0.0].accuracy - a0) < 1e-12
@@ -46,8 +52,8 @@ def test_missing_data_sensitivity_bounds(spark, sf):
         assert abs(rows[p].accuracy - a0) <= 4 * math.sqrt(a0 * (1 - a0) / rows[p].n_outcomes) + 0.002
 
 
-def test_compare_models_share_outcomes(spark, sf):
-    rows = batch.compare_models(spark, sf).collect()
+def test_compare_models_share_outcomes(spark, scale):
+    rows = batch.compare_models(spark, scale).collect()
     per_day = {}
     for r in rows:
         per_day.setdefault(r.day, set()).add(r.n_outcomes)
@@ -103,9 +109,9 @@ def test_trained_classifier_meets_quality_bar(spark, sf):
         assert (grp.prediction == grp.target).mean() >= 0.85
 
 
-def test_device_accuracy_totals(spark, sf):
-    rows = batch.device_daily_accuracy(spark, sf)
-    assert rows.agg(F.sum("n_outcomes")).first()[0] == batch.outcomes(spark, sf).count()
+def test_device_accuracy_totals(spark, scale):
+    rows = batch.device_daily_accuracy(spark, scale)
+    assert rows.agg(F.sum("n_outcomes")).first()[0] == batch.outcomes(spark, scale).count()
 
 
 def test_ledger_and_uncommitted(spark, sf):
@@ -115,11 +121,11 @@ def test_ledger_and_uncommitted(spark, sf):
     assert open_rows.count() == ledger.where("end_time is null").count()
 
 
-def test_feature_drift_matches_pandas(spark, sf):
+def test_feature_drift_matches_pandas(spark, scale):
     from classwatch.sources.messages import FEATURES
 
-    got = batch.feature_drift(spark, sf).toPandas()
-    outs = batch.outcomes(spark, sf, sample_cols=FEATURES).select(
+    got = batch.feature_drift(spark, scale).toPandas()
+    outs = batch.outcomes(spark, scale, sample_cols=FEATURES).select(
         F.to_date("time_stamp").alias("day"), F.col("true_label").alias("class_label"), *[F.col(f"`{f}`") for f in FEATURES]
     ).toPandas()
     for (day, cls), grp in outs.groupby(["day", "class_label"]):
@@ -142,10 +148,10 @@ def test_delimited_file_round_trip(spark, sf, tmp_path):
     assert dict(back.dtypes)["record_no"] == "string"
 
 
-def test_publish_latency_matches_brute_force(spark, sf):
-    got = {(r.stage, r.day): r for r in batch.publish_latency(spark, sf).collect()}
+def test_publish_latency_matches_brute_force(spark, scale):
+    got = {(r.stage, r.day): r for r in batch.publish_latency(spark, scale).collect()}
     for stage, table in (("partials", "matrix_messages"), ("rollups", "rollup_messages")):
-        df = spark.read.parquet(os.path.join(sf, f"{table}.parquet")).select(
+        df = spark.read.parquet(os.path.join(scale, f"{table}.parquet")).select(
             F.to_date("window_end").alias("day"),
             ((F.unix_micros("broker_ts") - F.unix_micros("window_end")) / 1e6).alias("d"),
         ).toPandas()
@@ -157,10 +163,10 @@ def test_publish_latency_matches_brute_force(spark, sf):
             assert abs(rank - math.ceil(0.5 * len(values))) <= 0.01 * len(values) + 1
 
 
-def test_quarantine_and_clean_samples_partition_the_log(spark, sf):
-    clean = batch.ingest_samples(spark, sf).select("msg_offset")
-    bad = batch.invalid_sample_messages(spark, sf).select("msg_offset")
-    every = spark.read.parquet(os.path.join(sf, "sample_messages.parquet")).select("msg_offset")
+def test_quarantine_and_clean_samples_partition_the_log(spark, scale):
+    clean = batch.ingest_samples(spark, scale).select("msg_offset")
+    bad = batch.invalid_sample_messages(spark, scale).select("msg_offset")
+    every = spark.read.parquet(os.path.join(scale, "sample_messages.parquet")).select("msg_offset")
     assert clean.join(bad, "msg_offset").count() == 0
     assert clean.unionByName(bad).exceptAll(every).count() == 0
     assert every.exceptAll(clean.unionByName(bad)).count() == 0
@@ -182,14 +188,14 @@ def test_encoded_messages_round_trip(spark, sf):
     assert cells.exceptAll(want).count() == 0 and want.exceptAll(cells).count() == 0
 
 
-def test_metric_report_agrees_with_metric_jobs(spark, sf):
-    report = batch.metric_report(spark, sf, ["ACC", "CEN", "Overall_ACC"])
+def test_metric_report_agrees_with_metric_jobs(spark, scale):
+    report = batch.metric_report(spark, scale, ["ACC", "CEN", "Overall_ACC"])
     per_class = report.select("msg_offset", F.explode("ACC").alias("class_label", "ACC"))
-    acc = batch.metric_acc(spark, sf).select("msg_offset", "class_label", "ACC")
+    acc = batch.metric_acc(spark, scale).select("msg_offset", "class_label", "ACC")
     assert per_class.where("ACC is not null").exceptAll(acc).count() == 0
     assert acc.exceptAll(per_class).count() == 0
     overall = report.select("msg_offset", F.col("Overall_ACC")["Overall_ACC"].alias("v")).where("v is not null")
-    direct = batch.overall_accuracy(spark, sf).select("msg_offset", F.col("Overall_ACC").alias("v"))
+    direct = batch.overall_accuracy(spark, scale).select("msg_offset", F.col("Overall_ACC").alias("v"))
     assert overall.exceptAll(direct).count() == 0 and direct.exceptAll(overall).count() == 0
 
 
