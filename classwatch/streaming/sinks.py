@@ -84,16 +84,32 @@ class IdempotentBatchSink:
         self.ledger = BatchLedger(ledger_path)
         self.outputs = outputs
         self._query_id: str | None = None
+        self._last_finished: int | None = None
+        self._loaded = False
 
     def query_id(self, spark: SparkSession) -> str:
         if self._query_id is None:
             self._query_id = checkpoint_query_id(spark, self.checkpoint)
         return self._query_id
 
+    def last_finished(self, spark: SparkSession) -> int | None:
+        """Highest finished batch id of this query, read from the ledger once per process.
+
+        Micro-batches run in order and each records its finish before the next
+        starts, so every batch up to this id is finished.
+        """
+        if not self._loaded:
+            qid = self.query_id(spark)
+            mine = self.ledger.finished(spark).where(F.col("query_id") == qid)
+            self._last_finished = mine.agg(F.max("batch_id")).first()[0]
+            self._loaded = True
+        return self._last_finished
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         qid = self.query_id(spark)
-        if self.ledger.is_finished(spark, qid, batch_id):
+        done = self.last_finished(spark)
+        if done is not None and batch_id <= done:
             return
         attempt = f"a{uuid.uuid4().hex}"
         start = _now()
@@ -108,6 +124,7 @@ class IdempotentBatchSink:
         finally:
             batch.unpersist()
         self.ledger.record(spark, qid, batch_id, attempt, start, _now())
+        self._last_finished = batch_id if done is None else max(done, batch_id)
 
 
 def read_published(spark: SparkSession, folder: str, ledger_path: str) -> DataFrame:
