@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words, after lower-casing.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that must match word for word, with the license that they name.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -38,10 +39,8 @@ MAX_SHIFT = 3
 MIN_COVERAGE = 0.7
 
 
-def word_pairs(words: Column) -> Column:
-    """An array with the first and second word of every two consecutive words."""
-    following = F.when(F.size(words) > 1, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))))
-    return F.arrays_zip(words.alias("word"), following.alias("next"))
+#: Hash of the word at ``pos`` and the one after it, null for the last word.
+PAIR = "if(pos + 1 < size(words), xxhash64(word, get(words, pos + 1)), null) as pair"
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
@@ -49,9 +48,8 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     known = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in NOTICES.items()]
     rows = F.array(*[F.struct(F.lit(t).alias("template"), F.lit(x).alias("label"), F.lit(e).alias("exact")) for t, x, e in known])
     texts = spark.range(1).select(F.inline(rows)).withColumn("words", F.split("template", " "))
-    pairs = texts.select("template", "label", "exact", (F.size("words") - 1).alias("n_pairs"), F.posexplode(word_pairs(F.col("words"))))
-    pairs = pairs.where("col.next is not null")
-    return pairs.select("template", "label", "exact", "n_pairs", F.col("pos").alias("at"), F.xxhash64("col.word", "col.next").alias("pair"))
+    pairs = texts.select("*", F.posexplode("words").alias("pos", "word")).where("pos + 1 < size(words)")
+    return pairs.select("template", "label", "exact", F.expr("size(words) - 1 as n_pairs"), F.col("pos").alias("at"), F.expr(PAIR))
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,10 +58,10 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Data
     ``score`` is the largest share of a template that was found, 0 without a label.
     """
     row = F.monotonically_increasing_id().alias("row")
-    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), F.lit(WORD), F.lit(0))
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), BETWEEN), "")
     split = docs.select(row, F.col(id_column).alias("id"), words.alias("words"))
-    pairs = split.select("row", "id", F.size("words").alias("n_words"), F.posexplode_outer(word_pairs(F.col("words"))))
-    pairs = pairs.withColumn("pair", F.when(F.col("col.next").isNotNull(), F.xxhash64("col.word", "col.next"))).drop("col")
+    pairs = split.select("*", F.posexplode_outer("words").alias("pos", "word"))
+    pairs = pairs.select("row", "id", F.size("words").alias("n_words"), "pos", F.expr(PAIR))
     hits = pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair", "left")
     hits = hits.where("template is not null or coalesce(pos, 0) = 0")
 
