@@ -27,7 +27,7 @@ from classwatch.llm.text import map_texts, span_hashes, text_bytes
 
 SPACE = "▁"
 #: Encoded words that a worker remembers before it starts anew.
-KNOWN_WORDS = 3_000_000
+KNOWN_WORDS = 1_500_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
