@@ -25,7 +25,7 @@ CHUNK_BYTES = 4096
 LEVEL = 3
 #: Bytes up to which a band holds, lowest and highest accepted ratio. Short texts
 #: carry the frame's fixed cost and long ones give the compressor more to refer to.
-BANDS = [(512, 0.7, 3.0), (2048, 1.15, 4.0), (16384, 1.25, 5.0), (float("inf"), 1.3, 7.0)]
+BANDS = [(512, 0.7, 3.0), (2048, 1.15, 4.0), (16384, 1.4, 5.0), (float("inf"), 1.45, 7.0)]
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 COLUMNS = (
