@@ -323,16 +323,18 @@ def _margins(m):
 
 
 def Chi_Squared(m):
-    # sum over all K x K cells of (n - E)^2 / E with E = P_i TOP_k / POP equals
-    # POP * sum over non-zero cells of n^2 / (P_i TOP_k) - POP
+    # (n - E)^2 / E with E = P_i TOP_k / POP, summed over the non-zero cells; each
+    # other cell adds its E, and all E add up to POP. Products of counts come before
+    # any division, so independent labels give exactly 0.
     p, top = _margins(m)
     pop = _d(m["POP"])
     nz = F.filter(m["cells"], lambda c: c["n"] > 0)
-    s = _sum_double(
-        nz, lambda c: _d(c["n"]) * _d(c["n"]) / (F.element_at(p, c["true_label"]) * F.element_at(top, c["prediction"]))
-    )
+    margins = lambda c: F.element_at(p, c["true_label"]) * F.element_at(top, c["prediction"])
+    off = lambda c: _d(c["n"]) * pop - margins(c)
+    written = _sum_double(nz, lambda c: off(c) * off(c) / (pop * margins(c)))
+    absent = F.greatest(pop * pop - _sum_double(nz, margins), F.lit(0.0)) / pop
     empty_margin = F.exists(_pc(m), lambda c: (c["P"] == 0) | (c["TOP"] == 0))
-    return F.when(~empty_margin, pop * s - pop)
+    return F.when(~empty_margin, written + absent)
 
 
 def DF(m): return ((m["K"] - 1) * (m["K"] - 1)).cast("long")
@@ -360,8 +362,9 @@ def ARI(m):
     s = _sum_double(m["cells"], lambda c: _c2(c["n"]))
     a = _sum_double(_pc(m), lambda c: _c2(c["P"]))
     b = _sum_double(_pc(m), lambda c: _c2(c["TOP"]))
-    ex = F.try_divide(a * b, _c2(m["POP"]))
-    return F.try_divide(s - ex, (a + b) / 2 - ex)
+    # times the pairs of POP, so that a zero denominator is exactly 0
+    pairs = _c2(m["POP"])
+    return F.try_divide(s * pairs - a * b, (a + b) / 2 * pairs - a * b)
 
 
 def _plogp(x):

@@ -14,6 +14,7 @@ from classwatch.sources.messages import (
     decode_labels,
     decode_samples,
     null_fields,
+    q,
 )
 
 
@@ -39,8 +40,13 @@ def classify_labels(messages: DataFrame) -> DataFrame:
 
 
 def quarantine_samples(messages: DataFrame) -> DataFrame:
-    """The sample messages cleaning drops, with the reason and the fields that failed."""
-    dropped = classify_samples(messages).where(F.col("status") != "kept")
+    """The sample messages cleaning drops, with the reason and the fields that failed.
+
+    Rows are dropped by a generator: a filter would be pushed below decoding and repeat it.
+    """
+    classified = classify_samples(messages)
+    row = F.array(F.struct(*[q(c).alias(c) for c in classified.columns]))
+    dropped = classified.select(F.inline(F.when(F.col("status") != "kept", row)))
     return dropped.select(
         "msg_offset",
         "msg_key",

@@ -9,6 +9,7 @@ the workers once and applied through an iterator pandas UDF.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +24,6 @@ from classwatch.sources.messages import FEATURES, q
 
 INTERCEPT = "(intercept)"
 
-# A model is collected to the driver to become column expressions; its size
-# is classes x features and is checked against this bound before collecting.
-MAX_MODEL_TERMS = 100_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -40,9 +37,6 @@ class LinearModel:
     @classmethod
     def from_coefficients(cls, coefficients: DataFrame, model_id: str) -> LinearModel:
         rows = coefficients.where(F.col("model_id") == model_id).select("class_label", "feature", "weight")
-        n = rows.count()
-        if n > MAX_MODEL_TERMS:
-            raise ValueError(f"model {model_id!r} has {n} terms, more than {MAX_MODEL_TERMS}")
         intercepts: dict[str, float] = {}
         weights: dict[str, dict[str, float]] = {}
         for r in rows.collect():
@@ -95,12 +89,9 @@ class LinearModel:
         return NumpyLinearClassifier(list(self.classes), feats, w, b)
 
 
-def model_ids(coefficients: DataFrame, limit: int = 1000) -> list[str]:
-    """Distinct model ids of a coefficient table (bounded, checked)."""
-    ids = coefficients.select("model_id").distinct().limit(limit + 1).collect()
-    if len(ids) > limit:
-        raise ValueError(f"more than {limit} models in the coefficient table")
-    return sorted(r["model_id"] for r in ids)
+def model_ids(coefficients: DataFrame) -> list[str]:
+    """Distinct model ids of a coefficient table."""
+    return sorted(r["model_id"] for r in coefficients.select("model_id").distinct().collect())
 
 
 def score_linear(samples: DataFrame, coefficients: DataFrame, model_id: str) -> DataFrame:
@@ -128,6 +119,41 @@ class NumpyLinearClassifier:
         return np.asarray(self.classes, dtype=object)[np.argmax(scores, axis=1)]
 
 
+class SavedModel:
+    """A pickled model file, opened on the worker that first predicts with it.
+
+    A pickle runs code when it is opened: load only files from a trusted writer.
+    """
+
+    def __init__(self, payload: bytes):
+        self.payload = payload
+        self._model = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SavedModel:
+        """Read the file from wherever Spark can read."""
+        return cls(bytes(spark.read.format("binaryFile").load(path).select("content").first()[0]))
+
+    def __reduce__(self):
+        return SavedModel, (self.payload,)
+
+    def predict(self, features: pd.DataFrame):
+        if self._model is None:
+            self._model = pickle.loads(self.payload)
+        return self._model.predict(features)
+
+
+@dataclass(frozen=True)
+class ShippedModel:
+    """Any shipped model in the place of a ``LinearModel``, in batch jobs and streams alike."""
+
+    shipped: Broadcast | _Shipped
+    features: tuple[str, ...] = tuple(FEATURES)
+
+    def predict(self, samples: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        return score_shipped_model(samples, self.shipped, list(self.features), prediction_col)
+
+
 @dataclass(frozen=True)
 class _Shipped:
     """Stands in for a broadcast variable where a session has none (Spark Connect)."""

@@ -565,4 +565,6 @@ def missing_data_sensitivity(
     for f in FEATURES:
         keep = keep & q(f).isNotNull()
     scored = model.predict(masked.where(keep), "prediction")
-    return analysis.accuracy_by(scored, ["p"]).select("p", "n_outcomes", "accuracy")
+    found = analysis.accuracy_by(scored, ["p"]).select("p", "n_outcomes", "accuracy")
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("p"))
+    return every.join(found, "p", "left").fillna(0, "n_outcomes")

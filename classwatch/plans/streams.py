@@ -21,19 +21,20 @@ from classwatch.operators.scoring import LinearModel
 from classwatch.sources import tables
 from classwatch.sources.sinks import new_output
 from classwatch.streaming import stages
-from classwatch.sources.tables import default_parallelism
 from classwatch.streaming.io import run_to_completion, start, stream_sink, table_stream, to_messages
 from classwatch.streaming.monitor import MonitorPaths, MonitorSettings, read_metric_records, start_monitor
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
 
 DEFAULT_MODEL = "wine-sgd-v1"
 ONCE = {"availableNow": True}
+#: State partitions of the jobs here. A checkpoint keeps its number for good, so live monitors set their own.
+STATE_PARTITIONS = 8
 
 
 def _to_files(df: DataFrame, root: str, trigger: dict = ONCE) -> str:
     out = f"{root}/out"
     writer = stream_sink(df, "parquet", f"{root}/checkpoint", "append", options={"path": out}, trigger=trigger)
-    q = start(writer, df.sparkSession, default_parallelism(df.sparkSession))
+    q = start(writer, df.sparkSession, STATE_PARTITIONS)
     run_to_completion([q])
     return out
 
@@ -55,7 +56,7 @@ def start_stream_join(
         "sample_offset", "label_offset", "id", "time_stamp", "label_time", "true_label"
     )
     writer = stream_sink(pairs, "parquet", f"{root}/checkpoint", "append", options={"path": f"{root}/out"}, trigger=trigger)
-    return start(writer, spark, default_parallelism(spark))
+    return start(writer, spark, STATE_PARTITIONS)
 
 
 def stream_join(spark: SparkSession, tables_dir: str, tolerance_seconds: float = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
@@ -86,7 +87,7 @@ def partials_stream(
         return matrices.select("window_start", "window_end", F.to_json("confusion_matrix").alias("confusion_matrix"))
 
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.partials: partial_matrices})
-    q = start(stream_sink(outcomes, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
+    q = start(stream_sink(outcomes, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, STATE_PARTITIONS)
     run_to_completion([q])
     return read_published(spark, root.partials, root.ledger).select(
         "query_id", "batch_id", "window_start", "window_end", "confusion_matrix"
@@ -103,7 +104,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str, coarse_seconds: int = co
         return to_messages(confusion.window_matrices(batch))
 
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.cells: lambda b: b, root.messages: messages})
-    q = start(stream_sink(coarse, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
+    q = start(stream_sink(coarse, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, STATE_PARTITIONS)
     run_to_completion([q])
     return read_published(spark, root.cells, root.ledger).select(*confusion.CELL_COLUMNS)
 
@@ -114,7 +115,7 @@ def metrics_stream(spark: SparkSession, tables_dir: str, names: Sequence[str] =
     root = MonitorPaths(new_output(spark, "metrics_stream"))
     report = stages.report_stream(table_stream(spark, tables_dir, tables.ROLLUP_MESSAGES), names)
     sink = IdempotentBatchSink(root.checkpoint, root.ledger, {root.records: lambda b: b, root.messages: to_messages})
-    q = start(stream_sink(report, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, default_parallelism(spark))
+    q = start(stream_sink(report, "parquet", root.checkpoint, "append", trigger=ONCE, foreach_batch=sink), spark, STATE_PARTITIONS)
     run_to_completion([q])
     return read_published(spark, root.records, root.ledger).select("msg_offset", "window_start", "window_end", *names)
 
@@ -132,7 +133,7 @@ def monitor_stream(
     labels = table_stream(spark, tables_dir, tables.LABEL_MESSAGES)
     queries = start_monitor(
         samples, labels, _model(spark, tables_dir, model_id), root, settings, trigger=ONCE,
-        partitions=default_parallelism(spark),
+        partitions=STATE_PARTITIONS,
     )
     run_to_completion(queries)
     return read_metric_records(spark, root, settings.names)

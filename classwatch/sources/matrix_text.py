@@ -3,7 +3,7 @@
 A matrix is ``{true_label: {predicted_label: count}}``. Writers differ: counts
 may be integers or decimals such as ``5.0`` and zero cells may be written out.
 Text is parsed as a nested map of doubles and accepted only when every count
-is a finite, non-negative whole number; anything else (null, empty, truncated
+is a non-negative whole number that a bigint holds; anything else (null, empty, truncated
 or otherwise shaped text) is unusable and yields no cells.
 """
 
@@ -25,7 +25,7 @@ CELL = T.StructType(
 
 
 def _valid_count(v: Column) -> Column:
-    return v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v == F.floor(v)) & (v < F.lit(9.0e15))
+    return v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v == F.floor(v)) & (v < F.lit(2.0**63))
 
 
 def _usable(m: Column) -> Column:
@@ -35,8 +35,6 @@ def _usable(m: Column) -> Column:
     )
 
 
-
-
 def matrix_cells_array(m: Column) -> Column:
     """Cells of a parsed matrix as ``array<struct<true_label, prediction, n>>``."""
     return F.flatten(

@@ -37,8 +37,6 @@ FEATURES = [
 SAMPLE_FIELDS = ["id", *FEATURES, "time_stamp"]
 LABEL_FIELDS = ["id", "true_label", "time_stamp"]
 
-_CORRUPT = "_corrupt_record"
-
 # Envelope columns carried through decoding unless a job asks for more.
 ENVELOPE = ("msg_offset",)
 
@@ -49,9 +47,7 @@ def q(name: str) -> Column:
 
 
 def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "value") -> DataFrame:
@@ -61,12 +57,15 @@ def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "v
     JSON text; null or a missing field gives null. ``malformed`` is true when
     the value is null or not a JSON object, in which case every field is null.
     """
-    # Kafka delivers the value as bytes; text passes through the cast unchanged
-    parsed = F.from_json(
-        F.col(value_col).cast("string"), _text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    )
-    out = messages.withColumn("_j", parsed)
-    malformed = F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()
+    # Kafka delivers the value as bytes; text passes through the cast unchanged. The
+    # parser stops after one object, so the text is read as the only item of a list:
+    # whatever follows the object then makes the list invalid.
+    text = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(text, T.ArrayType(_text_schema(fields)), strict)
+    out = messages.withColumn("_items", items).withColumn("_j", F.when(F.size("_items") == 1, F.get("_items", F.lit(0))))
+    out = out.drop("_items")
+    malformed = F.col("_j").isNull()
     return out.withColumns(
         {"malformed": malformed}
         | {f: F.when(~malformed, F.col("_j").getField(f)) for f in fields}
@@ -80,7 +79,7 @@ def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataF
     '#VALUE!', '-' and other text become null. Only the envelope columns in
     ``keep`` are carried, so the scan reads nothing else.
     """
-    raw = decode_json_text(messages.select(*keep, "value"), SAMPLE_FIELDS)
+    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), SAMPLE_FIELDS)
     if "value" not in keep:
         raw = raw.drop("value")
     typed = {f: parse_decimal(q(f)) for f in FEATURES}
@@ -90,7 +89,7 @@ def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataF
 
 def decode_labels(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Label messages decoded as written: id and true_label as text, event time parsed."""
-    raw = decode_json_text(messages.select(*keep, "value"), LABEL_FIELDS)
+    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), LABEL_FIELDS)
     if "value" not in keep:
         raw = raw.drop("value")
     return raw.withColumn("time_stamp", parse_event_time(F.col("time_stamp")))

@@ -8,6 +8,7 @@ checkpoint and trigger. Message sinks write one JSON ``value`` per row.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -135,15 +136,19 @@ def run_to_completion(queries: list[StreamingQuery]) -> None:
                 query.stop()
 
 
-def supervise(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """When any query ends or fails, stop them all (joint shutdown)."""
+def supervise(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
+    """When any of ``queries`` ends or fails, stop them all and raise its error.
+
+    Other streaming queries of the session play no part.
+    """
+    until = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
-        if timeout_seconds is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(int(timeout_seconds))
+        while all(q.isActive for q in queries) and (until is None or time.monotonic() < until):
+            time.sleep(0.5)
+        for query in queries:
+            if error := query.exception():
+                raise error
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-        spark.streams.resetTerminated()

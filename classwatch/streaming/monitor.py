@@ -108,8 +108,6 @@ def read_metric_records(spark: SparkSession, root: str, names: Sequence[str] = m
     return recs.select("window_start", "window_end", "class_label", *names)
 
 
-
-
 def run_monitor(
     spark: SparkSession,
     samples_source: dict,
@@ -130,5 +128,5 @@ def run_monitor(
     samples = message_stream(spark, samples_source)
     labels = message_stream(spark, labels_source)
     queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"}, partitions)
-    supervise(spark, queries, timeout_seconds)
+    supervise(queries, timeout_seconds)
     return queries

@@ -4,7 +4,7 @@ Every attempt at a micro-batch writes its outputs into a fresh
 ``query_id=/batch_id=/attempt=`` folder and logs ledger writes (started,
 then finished) to an append-only ledger. The current ledger is the latest
 write per (query_id, batch_id). A batch whose latest write is finished is
-skipped when Spark replays it after a restart; an unfinished one is redone
+computed but not published again when Spark replays it after a restart; an unfinished one is redone
 as a new attempt. Readers see only the attempt the ledger marks finished, so
 replays never double count and nothing is ever deleted. The query id is the
 one Spark keeps in the checkpoint, so it survives restarts and a new
@@ -29,6 +29,11 @@ LEDGER_SCHEMA = (
 KEY = ["query_id", "batch_id"]
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder is missing or empty."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -48,7 +53,9 @@ class BatchLedger:
     def writes(self, spark: SparkSession) -> DataFrame:
         try:
             df = spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_written(error):
+                raise
             return spark.createDataFrame([], LEDGER_SCHEMA)
         return df.select(*[F.col(c) for c in ("query_id", "batch_id", "attempt", "start_time", "end_time", "written_at")])
 
@@ -71,7 +78,8 @@ class IdempotentBatchSink:
     """A ``foreachBatch`` callable: publish each batch once, keyed by (query_id, batch_id).
 
     ``outputs`` maps an output folder to a function building that output from
-    the micro-batch. Empty micro-batches publish nothing but are recorded.
+    the micro-batch. Empty micro-batches are recorded and publish nothing, but for
+    the first one, whose outputs give readers their columns.
     """
 
     def __init__(
@@ -110,6 +118,8 @@ class IdempotentBatchSink:
         qid = self.query_id(spark)
         done = self.last_finished(spark)
         if done is not None and batch_id <= done:
+            # Spark replays a batch that it hasn't committed; its state must be computed and stored again
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = f"a{uuid.uuid4().hex}"
         start = _now()
@@ -117,7 +127,7 @@ class IdempotentBatchSink:
         # one full pass materializes the micro-batch (and runs its stateful plan) once for every output
         batch = batch.persist()
         try:
-            if batch.count() > 0:
+            if batch.count() > 0 or batch_id == 0:
                 for folder, build in self.outputs.items():
                     target = f"{folder.rstrip('/')}/query_id={qid}/batch_id={batch_id}/attempt={attempt}"
                     build(batch).write.mode("errorifexists").parquet(target)
@@ -131,7 +141,9 @@ def read_published(spark: SparkSession, folder: str, ledger_path: str) -> DataFr
     """What an idempotent sink published: only attempts its ledger marks finished."""
     try:
         df = spark.read.option("basePath", folder).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], "query_id string, batch_id bigint")
     df = df.withColumns({"batch_id": F.col("batch_id").cast("long"), "attempt": F.col("attempt").cast("string")})
     done = BatchLedger(ledger_path).finished(spark)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from classwatch.operators import confusion, metrics
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels
 from classwatch.operators.scoring import LinearModel
-from classwatch.sources.matrix_text import explode_cells, with_parsed_matrix
+from classwatch.sources.matrix_text import with_parsed_matrix
 from classwatch.sources.messages import clean_labels, clean_samples
 
 INPUT_DELAY = "40 seconds"
@@ -50,10 +50,6 @@ def outcome_stream(
     return join_labels(scored, labels, tolerance_seconds, sample_cols=["prediction"])
 
 
-
-
-
-
 def rollup_partials_stream(
     matrix_messages: DataFrame,
     coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS,
@@ -65,25 +61,22 @@ def rollup_partials_stream(
     advances it, and a partial is late only when its coarse window has closed.
     One stateful aggregation does the work, so late rows are judged against
     the watermark of the batch before, as a one-by-one rollup expects.
-    Replayed copies share (query_id, batch_id, window_start) and the same
-    counts, so each coarse cell keeps the set of its distinct contributions
-    (bounded by the partials feeding that cell) and sums it when the window
-    closes.
+    A redone micro-batch publishes its partials again, perhaps with other
+    counts. A window therefore keeps its partials until it closes, and then
+    only the copy with the smallest offset counts, as in the batch rollup.
     """
     confusion.check_multiple(coarse_seconds, confusion.FINE_WINDOW_SECONDS)
-    marked = matrix_messages.withWatermark("window_start", delay)
-    cells = explode_cells(marked, ["query_id", "batch_id", "window_start"])
-    part = F.struct("query_id", "batch_id", F.unix_micros("window_start").alias("fine"), "n")
-    summed = cells.groupBy(
-        F.window(F.col("window_start"), f"{int(coarse_seconds)} seconds").alias("_cw"), "true_label", "prediction"
-    ).agg(F.collect_set(part).alias("_parts"))
-    return summed.select(
-        F.col("_cw.start").alias("window_start"),
-        F.col("_cw.end").alias("window_end"),
-        "true_label",
-        "prediction",
-        F.aggregate("_parts", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("n"),
-    )
+    marked = with_parsed_matrix(matrix_messages.withWatermark("window_start", delay))
+    part = F.struct("msg_offset", "query_id", "batch_id", F.unix_micros("window_start").alias("fine"), "cells")
+    window = F.window(F.col("window_start"), f"{int(coarse_seconds)} seconds").alias("_cw")
+    closed = marked.groupBy(window).agg(F.array_sort(F.collect_set(part)).alias("parts"))
+    same = "x.query_id <=> y.query_id and x.batch_id <=> y.batch_id and x.fine = y.fine"
+    first = F.expr(f"filter(parts, (x, i) -> not exists(slice(parts, 1, i), y -> {same}))")
+    cells = closed.select("_cw", first.alias("parts")).select("_cw", F.expr("flatten(transform(filter(parts, x -> x.cells is not null), x -> x.cells))").alias("cells"))
+    pairs = "array_distinct(transform(cells, c -> struct(c.true_label, c.prediction)))"
+    n = "aggregate(filter(cells, c -> c.true_label = k.true_label and c.prediction = k.prediction), 0L, (a, c) -> a + c.n)"
+    summed = F.expr(f"transform({pairs}, k -> struct(k.true_label as true_label, k.prediction as prediction, {n} as n))")
+    return cells.select(F.col("_cw.start").alias("window_start"), F.col("_cw.end").alias("window_end"), F.inline(summed))
 
 
 def report_stream(rollup_messages: DataFrame, names: Sequence[str] = metrics.DEFAULT_METRICS) -> DataFrame:
@@ -97,4 +90,3 @@ def window_metrics(cells: DataFrame, names: Sequence[str] = metrics.DEFAULT_METR
     """Per-class metrics of every window present in ``cells`` (a closed micro-batch of cells)."""
     arrays = confusion.window_cell_arrays(cells)
     return metrics.class_metrics(arrays, ["window_start", "window_end"], list(names), "cells", None)
-
