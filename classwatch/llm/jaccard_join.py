@@ -47,6 +47,8 @@ from classwatch.sources.sinks import publish
 SHINGLE_WORDS = 5
 PERCENT = 75
 BLOCK_SHINGLES = 4_000_000
+#: Text that a worker shingles at once; its sets take many times that memory.
+PIECE_BYTES = 1 << 19
 #: Ids that are sent to every executor rather than joined by a shuffle, at most (8 bytes each).
 BROADCAST_IDS = 2_000_000
 
@@ -85,7 +87,7 @@ def profile(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         owner, hashes = shingle_sets(column)
         return [np.bincount(owner, minlength=len(column)), signatures(owner, hashes, len(column))]
 
-    return map_texts(docs, text, "n_shingles long, signature long", measure, keep)
+    return map_texts(docs, text, "n_shingles long, signature long", measure, keep, PIECE_BYTES)
 
 
 def half_of_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,7 @@ def half_of_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """
     sent: set[int] = set()
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, PIECE_BYTES):
             owner, hashes = shingle_sets(piece.column(0))
             marks = signatures(owner, hashes, len(piece))
             new = np.zeros(len(piece), bool)
@@ -120,7 +122,7 @@ def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A text whose set isn't the one of that signature is another row of a repeated id.
     """
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, PIECE_BYTES):
             owner, hashes = shingle_sets(piece.column(0))
             same = signatures(owner, hashes, len(piece)) == piece.column(2).to_numpy()
             owner, hashes = owner[same[owner]], hashes[same[owner]]

@@ -36,14 +36,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def pieces(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``PIECE_BYTES`` of text."""
+def pieces(batch: pa.RecordBatch, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``size`` bytes of text in its first column."""
     if len(batch) == 0:
         return
-    _, offsets = text_bytes(batch.column(column))
+    _, offsets = text_bytes(batch.column(0))
     start = 0
     while start < len(batch):
-        end = int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         end = min(max(end, start + 1), len(batch))
         yield batch.slice(start, end - start)
         start = end
@@ -55,6 +55,7 @@ def map_texts(
     added: str,
     compute: Callable[[pa.Array], list],
     keep: list[str] | None = None,
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
     """Append the columns ``added`` (a DDL string) that ``compute`` derives from the texts.
 
@@ -71,7 +72,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, size):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(piece.column(0))]
                 yield pa.RecordBatch.from_arrays([*piece.columns[1:], *made], names=names)
 
