@@ -75,9 +75,10 @@ def partials_stream(
     tables_dir: str,
     model_id: str = DEFAULT_MODEL,
     window_seconds: int = confusion.FINE_WINDOW_SECONDS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Per micro-batch, new outcomes counted into partial matrices, published once with a ledger."""
-    root = MonitorPaths(new_output(spark, "partials_stream"))
+    root = MonitorPaths(folder or new_output(spark, "partials_stream"))
     s = stages.ingest_samples_stream(table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES))
     lab = stages.ingest_labels_stream(table_stream(spark, tables_dir, tables.LABEL_MESSAGES))
     outcomes = stages.outcome_stream(s, lab, _model(spark, tables_dir, model_id))
@@ -94,10 +95,15 @@ def partials_stream(
     )
 
 
-def rollup_stream(spark: SparkSession, tables_dir: str, coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS) -> DataFrame:
+def rollup_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    coarse_seconds: int = confusion.COARSE_WINDOW_SECONDS,
+    folder: str | None = None,
+) -> DataFrame:
     """Partial matrices read as a stream and merged into coarse windows, each emitted once."""
     confusion.check_multiple(coarse_seconds, confusion.FINE_WINDOW_SECONDS)
-    root = MonitorPaths(new_output(spark, "rollup_stream"))
+    root = MonitorPaths(folder or new_output(spark, "rollup_stream"))
     coarse = stages.rollup_partials_stream(table_stream(spark, tables_dir, tables.MATRIX_MESSAGES), coarse_seconds)
 
     def messages(batch: DataFrame) -> DataFrame:

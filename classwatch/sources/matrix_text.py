@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classwatch.sources.messages import decode_json_text
+
+MATRIX_MESSAGE_FIELDS = ["query_id", "batch_id", "window_start", "window_end", "confusion_matrix"]
 MATRIX_TEXT_SCHEMA = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType()))
 
 CELL = T.StructType(
@@ -58,20 +61,44 @@ def matrix_classes(m: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(F.map_keys(m), inner_keys)))
 
 
+def _with_matrix(df: DataFrame, text_col: str) -> DataFrame:
+    """Append the parsed matrix as ``_m``, null when the text is unusable."""
+    raw = df.withColumn("_raw", F.from_json(F.col(text_col), MATRIX_TEXT_SCHEMA))
+    return raw.withColumn("_m", F.when(_usable(F.col("_raw")), F.col("_raw"))).drop("_raw")
+
+
 def with_parsed_matrix(df: DataFrame, text_col: str = "confusion_matrix") -> DataFrame:
     """Append ``cells`` and ``classes`` (null when the text is unusable).
 
     The text is parsed in its own projection and checked in the next one, so
     the JSON parser runs once per row.
     """
-    raw = df.withColumn("_raw", F.from_json(F.col(text_col), MATRIX_TEXT_SCHEMA))
-    parsed = raw.withColumn("_m", F.when(_usable(F.col("_raw")), F.col("_raw"))).drop("_raw")
-    return parsed.withColumns(
+    return _with_matrix(df, text_col).withColumns(
         {"cells": matrix_cells_array(F.col("_m")), "classes": matrix_classes(F.col("_m"))}
     ).drop("_m")
 
 
 def explode_cells(df: DataFrame, keep: list[str], text_col: str = "confusion_matrix") -> DataFrame:
-    """One row per message and written cell: ``keep`` columns plus true_label, prediction, n."""
-    parsed = with_parsed_matrix(df, text_col)
-    return parsed.select(*keep, F.inline("cells"))
+    """One row per message and written cell: ``keep`` columns plus true_label, prediction, n.
+
+    The cells are built inside the generator. From a finished column Spark would derive
+    a filter on its size and parse every matrix a second time for it.
+    """
+    return _with_matrix(df, text_col).select(*keep, F.inline(matrix_cells_array(F.col("_m"))))
+
+
+def decode_matrix_messages(messages: DataFrame) -> DataFrame:
+    """Matrix messages read back from a topic: ``msg_offset``, the batch that sent them, window bounds and matrix text.
+
+    The result has the columns that the rollup and metric stages read. Text that is no
+    such message gives nulls.
+    """
+    raw = decode_json_text(messages.select("msg_offset", "value"), MATRIX_MESSAGE_FIELDS)
+    return raw.select(
+        "msg_offset",
+        "query_id",
+        F.col("batch_id").try_cast("long").alias("batch_id"),
+        F.try_to_timestamp("window_start").alias("window_start"),
+        F.try_to_timestamp("window_end").alias("window_end"),
+        "confusion_matrix",
+    )

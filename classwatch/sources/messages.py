@@ -8,6 +8,7 @@ records, which also removes malformed messages.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,11 +51,19 @@ def _text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "value") -> DataFrame:
+def as_written(text: Column, field: str, decoded: Column) -> Column:
+    """``decoded``, or the literal that stands in ``text`` for a bare number that was rendered anew (2.50 as 2.5)."""
+    literal = F.regexp_extract(text, rf'"{re.escape(field)}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+    rendered = decoded.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(rendered & (literal.try_cast("double") == decoded.try_cast("double")), literal).otherwise(decoded)
+
+
+def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "value", literal: Sequence[str] = ()) -> DataFrame:
     """Append ``fields`` as raw text plus a ``malformed`` flag.
 
     A JSON string gives its content; a bare number or nested value gives its
-    JSON text; null or a missing field gives null. ``malformed`` is true when
+    JSON text, where numbers with a fraction or exponent are rendered anew, except
+    for the fields in ``literal``, which keep them as written; null or a missing field gives null. ``malformed`` is true when
     the value is null or not a JSON object, in which case every field is null.
     """
     # Kafka delivers the value as bytes; text passes through the cast unchanged. The
@@ -66,10 +75,10 @@ def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "v
     out = messages.withColumn("_items", items).withColumn("_j", F.when(F.size("_items") == 1, F.get("_items", F.lit(0))))
     out = out.drop("_items")
     malformed = F.col("_j").isNull()
-    return out.withColumns(
-        {"malformed": malformed}
-        | {f: F.when(~malformed, F.col("_j").getField(f)) for f in fields}
-    ).drop("_j")
+    found = {f: F.when(~malformed, F.col("_j").getField(f)) for f in fields}
+    written = F.col(value_col).cast("string")
+    found |= {f: as_written(written, f, found[f]) for f in literal}
+    return out.withColumns({"malformed": malformed} | found).drop("_j")
 
 
 def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
@@ -79,7 +88,7 @@ def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataF
     '#VALUE!', '-' and other text become null. Only the envelope columns in
     ``keep`` are carried, so the scan reads nothing else.
     """
-    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), SAMPLE_FIELDS)
+    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), SAMPLE_FIELDS, literal=["id"])
     if "value" not in keep:
         raw = raw.drop("value")
     typed = {f: parse_decimal(q(f)) for f in FEATURES}
@@ -89,7 +98,7 @@ def decode_samples(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataF
 
 def decode_labels(messages: DataFrame, keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Label messages decoded as written: id and true_label as text, event time parsed."""
-    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), LABEL_FIELDS)
+    raw = decode_json_text(messages.select(*dict.fromkeys([*keep, "value"])), LABEL_FIELDS, literal=["id", "true_label"])
     if "value" not in keep:
         raw = raw.drop("value")
     return raw.withColumn("time_stamp", parse_event_time(F.col("time_stamp")))

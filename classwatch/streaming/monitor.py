@@ -24,7 +24,7 @@ from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS
 from classwatch.operators.scoring import LinearModel
 from classwatch.streaming import stages
 from classwatch.streaming.io import message_stream, start, stream_sink, supervise, to_messages
-from classwatch.streaming.sinks import IdempotentBatchSink, read_published
+from classwatch.streaming.sinks import IdempotentBatchSink, Topic, read_published
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,12 @@ def start_monitor(
     settings: MonitorSettings = MonitorSettings(),
     trigger: dict | None = None,
     partitions: int | None = None,
+    topics: dict[str, dict] | None = None,
 ) -> list[StreamingQuery]:
     """Start the monitor query under ``root``; returns the running queries.
 
+    ``topics`` also sends ``fine_matrices``, ``coarse_matrices`` or ``metrics`` as messages, each to
+    a ``{"format": ..., "options": {...}}``.
     ``partitions`` fixes the state partitions at the first start of ``root``
     (None keeps the session's shuffle partitions).
     """
@@ -86,6 +89,11 @@ def start_monitor(
     def coarse(b: DataFrame) -> DataFrame:
         return b.select(*confusion.CELL_COLUMNS)
 
+    messages = {
+        "fine_matrices": lambda b: confusion.window_matrices(confusion.fine_cells_of(b)),
+        "coarse_matrices": lambda b: confusion.window_matrices(coarse(b)),
+        "metrics": lambda b: stages.window_metrics(coarse(b), names),
+    }
     sink = IdempotentBatchSink(
         paths.checkpoint,
         paths.ledger,
@@ -96,6 +104,7 @@ def start_monitor(
             paths.coarse_messages: lambda b: _matrix_messages(coarse(b)),
             paths.metric_records: lambda b: stages.window_metrics(coarse(b), names),
         },
+        [Topic(messages[name], to["format"], to.get("options", {})) for name, to in (topics or {}).items()],
     )
     writer = stream_sink(chained, "parquet", paths.checkpoint, "append", trigger=trigger, foreach_batch=sink)
     return [start(writer, chained.sparkSession, partitions)]
@@ -118,6 +127,7 @@ def run_monitor(
     trigger: dict | None = None,
     timeout_seconds: float | None = None,
     partitions: int | None = None,
+    topics: dict[str, dict] | None = None,
 ) -> list[StreamingQuery]:
     """Run the monitor on two stream sources until any query ends or fails, then stop them all.
 
@@ -127,6 +137,7 @@ def run_monitor(
     """
     samples = message_stream(spark, samples_source)
     labels = message_stream(spark, labels_source)
-    queries = start_monitor(samples, labels, model, root, settings, trigger or {"processingTime": "60 seconds"}, partitions)
+    trigger = trigger or {"processingTime": "60 seconds"}
+    queries = start_monitor(samples, labels, model, root, settings, trigger, partitions, topics)
     supervise(queries, timeout_seconds)
     return queries

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classwatch.streaming.io import checkpoint_query_id
+from classwatch.streaming.io import checkpoint_query_id, to_messages
 
 LEDGER_SCHEMA = (
     "query_id string, batch_id bigint, attempt string, start_time timestamp, end_time timestamp, written_at timestamp"
@@ -74,12 +75,25 @@ class BatchLedger:
         return mine.where(F.col("end_time").isNotNull()).limit(1).count() > 0
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A place for messages: any batch format that takes a ``value`` column, such as Kafka, with its options."""
+
+    build: Callable[[DataFrame], DataFrame]
+    format: str
+    options: dict[str, str]
+
+
 class IdempotentBatchSink:
     """A ``foreachBatch`` callable: publish each batch once, keyed by (query_id, batch_id).
 
     ``outputs`` maps an output folder to a function building that output from
     the micro-batch. Empty micro-batches are recorded and publish nothing, but for
     the first one, whose outputs give readers their columns.
+
+    ``topics`` get one JSON message per row that their function builds. What was sent
+    can't be taken back, so a batch that is redone sends its messages again: each carries
+    ``query_id`` and ``batch_id``, by which readers count it once.
     """
 
     def __init__(
@@ -87,10 +101,12 @@ class IdempotentBatchSink:
         checkpoint: str,
         ledger_path: str,
         outputs: dict[str, Callable[[DataFrame], DataFrame]],
+        topics: Sequence[Topic] = (),
     ):
         self.checkpoint = checkpoint
         self.ledger = BatchLedger(ledger_path)
         self.outputs = outputs
+        self.topics = topics
         self._query_id: str | None = None
         self._last_finished: int | None = None
         self._loaded = False
@@ -131,6 +147,9 @@ class IdempotentBatchSink:
                 for folder, build in self.outputs.items():
                     target = f"{folder.rstrip('/')}/query_id={qid}/batch_id={batch_id}/attempt={attempt}"
                     build(batch).write.mode("errorifexists").parquet(target)
+                for topic in self.topics:
+                    keyed = topic.build(batch).withColumns({"query_id": F.lit(qid), "batch_id": F.lit(batch_id)})
+                    to_messages(keyed).write.format(topic.format).options(**topic.options).mode("append").save()
         finally:
             batch.unpersist()
         self.ledger.record(spark, qid, batch_id, attempt, start, _now())
