@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classwatch.functions.times import hour_start, utc_day
@@ -23,13 +23,15 @@ def daily_accuracy(outcomes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def label_coverage(samples: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Hourly share of clean samples with at least one label pair."""
-    matched = pairs.select(F.col("sample_offset").alias("msg_offset")).distinct().withColumn("_m", F.lit(1))
-    flagged = samples.select("msg_offset", "time_stamp").join(matched, "msg_offset", "left")
-    agg = flagged.groupBy(hour_start(F.col("time_stamp")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_samples"), F.count("_m").alias("n_matched")
-    )
-    return agg.withColumn("matched_share", F.col("n_matched") / F.col("n_samples"))
+    """Hourly share of clean samples with at least one label pair.
+
+    Samples and matched samples are counted apart, so only hourly totals are joined.
+    """
+    hour = hour_start(F.col("time_stamp")).alias("hour_start")
+    counted = samples.groupBy(hour).agg(F.count(F.lit(1)).alias("n_samples"))
+    matched = pairs.groupBy(hour).agg(F.count_distinct("sample_offset").alias("n_matched"))
+    out = counted.join(matched, "hour_start", "left").fillna(0, "n_matched")
+    return out.withColumn("matched_share", F.col("n_matched") / F.col("n_samples"))
 
 
 def lag_quantiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -61,8 +63,8 @@ def prediction_mix(outcomes: DataFrame) -> DataFrame:
     per_class = roles.groupBy("day", "r.class_label").agg(
         F.sum("r.t").cast("long").alias("n_true"), F.sum("r.p").cast("long").alias("n_predicted")
     )
-    totals = outcomes.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-    out = per_class.join(totals, "day")
+    # every outcome has one true label, so a day's outcomes are the sum over its classes
+    out = per_class.withColumn("_n", F.sum("n_true").over(Window.partitionBy("day")))
     return out.select(
         "day",
         "class_label",
@@ -81,8 +83,6 @@ def feature_drift(outcomes: DataFrame, features: list[str]) -> DataFrame:
     then unpivots the small per-day table. ``z_shift`` is the day's mean minus
     the first day's mean, in units of the first day's standard deviation.
     """
-    from pyspark.sql import Window
-
     def q(f: str):
         return F.col(f"`{f}`")
 

@@ -169,28 +169,13 @@ def square_cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Works row by row on the ``cells`` and ``classes`` arrays of one message,
     so no shuffle is needed; the output is K x K rows per message by definition.
+    A true label's cells are picked out once, before its row is filled.
     """
-    pairs = F.flatten(
-        F.transform(
-            "classes",
-            lambda t: F.transform("classes", lambda p: F.struct(t.alias("true_label"), p.alias("prediction"))),
-        )
-    )
-    written = F.aggregate(
-        F.filter(
-            "cells",
-            lambda c: (c["true_label"] == F.col("_pair.true_label")) & (c["prediction"] == F.col("_pair.prediction")),
-        ),
-        F.lit(0).cast("long"),
-        lambda acc, c: acc + c["n"],
-    )
-    return (
-        df.where(F.size("cells") > 0)
-        .select(*keep, "cells", F.explode(pairs).alias("_pair"))
-        .select(
-            *keep,
-            F.col("_pair.true_label").alias("true_label"),
-            F.col("_pair.prediction").alias("prediction"),
-            written.alias("n"),
-        )
+    own = F.filter("cells", lambda c: c["true_label"] == F.col("true_label")).alias("own")
+    rows = df.where(F.size("cells") > 0).select(*keep, "cells", "classes", F.explode("classes").alias("true_label"))
+    filled = rows.select(*keep, "true_label", own, "classes").select(
+        *keep, "true_label", "own", F.explode("classes").alias("prediction")
     )
+    written = F.filter("own", lambda c: c["prediction"] == F.col("prediction"))
+    n = F.aggregate(written, F.lit(0).cast("long"), lambda acc, c: acc + c["n"])
+    return filled.select(*keep, "true_label", "prediction", n.alias("n"))

@@ -226,7 +226,8 @@ def rollup_cascade(spark: SparkSession, tables_dir: str, levels: Sequence[int] =
     """Matrices at several window lengths, each level merged from the one below."""
     for fine, coarse in zip(levels, list(levels)[1:]):
         confusion.check_multiple(coarse, fine)
-    return confusion.rollup_cascade(merge_matrices(spark, tables_dir), levels)
+    finest = publish(spark, merge_matrices(spark, tables_dir), "fine_cells")
+    return confusion.rollup_cascade(finest, levels)
 
 
 def rollup_metrics(
