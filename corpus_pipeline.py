@@ -2,6 +2,8 @@
 
 Each stage works on every document that the one before it kept, and its output is
 written before the next one starts, so that a lost executor repeats one stage at most.
+Extra columns are carried along; one that is named like a stage's finding (``kept``,
+``spans``, ``lang_pred``) takes that finding's value. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -28,10 +30,13 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
+    """Keep the document with the smallest id of every group of similar ones, and those without an id.
+
+    All rows of a kept id stay.
+    """
     grouped = jaccard_join.similar_groups(docs)
-    kept = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = grouped.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
