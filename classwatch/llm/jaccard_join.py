@@ -8,8 +8,10 @@ is at least 0.75, and a group is everything that links reach. No link is missed:
    One pass over half of the shingle space drops the sets that have more.
 3. What is left is joined on rare shingles: ordered by frequency, two linked sets
    share one among the first quarter of each. That gives blocks of candidates.
-4. A signature tree finds the links inside each block. Blocks with more shingles
-   than ``BLOCK_SHINGLES`` are cut into parts, and every two parts are compared.
+4. A signature tree finds the links inside each block. In a block with more shingles
+   than ``BLOCK_SHINGLES``, every set is first held against the block's most typical
+   one. Those that link with it are one group already, so only the others are compared
+   with the rest, part by part in separate tasks.
 
 A document with one to four words has its whole sequence as its only shingle. One
 without words has an empty set, links with nothing and is its own group, as is one
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classwatch.llm.components import components
@@ -46,7 +48,7 @@ from classwatch.sources.sinks import publish
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 250_000
 #: Text that a worker shingles at once; its sets take many times that memory.
 PIECE_BYTES = 1 << 19
 #: Ids that are sent to every executor rather than joined by a shuffle, at most (8 bytes each).
@@ -132,13 +134,13 @@ def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside every block, from rows (block, part, other part, id, size, shingles) sorted by block."""
+    """Links inside every block, from rows (block, part, other part, id, size, shingles, near) sorted by block."""
     for table in groups(batches, 3):
         if len(table) < 2:
             continue
         ids = table["id"].to_numpy()
         sets = [x.values.to_numpy().view(np.uint64) for x in table["shingles"]]
-        links = similar(sets, table["size"].to_numpy(), PERCENT)
+        links = similar(sets, table["size"].to_numpy(), PERCENT, table["near"].to_numpy())
         if links:
             i, j = np.array(links).T
             yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], names=["a", "b"])
@@ -176,19 +178,52 @@ def candidate_blocks(shared: DataFrame) -> DataFrame:
     return components(rare.join(lowest, "shingle").where("id > lowest").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
 
 
+def judge_large_blocks(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """The sets of large blocks with ``near``: whether they link with the centre of their block."""
+    both = F.size(F.array_intersect("shingles", "centre_shingles"))
+    near = 100 * both >= PERCENT * (F.col("size") + F.col("centre_size") - both)
+    return sets.join(centres, "component").select("component", "id", "size", "shingles", "n", "centre", near.alias("near"))
+
+
+def cut_large_blocks(judged: DataFrame) -> DataFrame:
+    """Every two parts of a large block whose sets may still bring new links, as rows for ``compare_blocks``.
+
+    Parts of sets near the centre have negative numbers and never meet each other.
+    """
+    def parts(of: str) -> Column:
+        return F.ceil(F.sum(F.when(F.expr(of), F.col("n"))) / BLOCK_SHINGLES)
+
+    cuts = judged.groupBy("component").agg(parts("near").alias("near_parts"), parts("not near").alias("far_parts"))
+    placed = judged.join(cuts.where("far_parts > 0"), "component").select(
+        "*",
+        F.expr("if(near, -1 - pmod(xxhash64(id), near_parts), pmod(xxhash64(id), far_parts))").alias("part"),
+        F.expr("explode(sequence(if(near, 0L, -near_parts), far_parts - 1))").alias("other"),
+    )
+    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    return placed.where("part != other").select("component", low, high, "id", "size", "shingles", "near")
+
+
 def links(shared: DataFrame, blocks: DataFrame) -> DataFrame:
     """Links (a, b) that connect similar sets, found block by block."""
+    spark = shared.sparkSession
     blocks = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
     rows = shared.join(blocks, F.col("id") == F.col("node")).groupBy("component", "id", "size")
-    sets = publish(shared.sparkSession, rows.agg(F.collect_list("shingle").alias("shingles")), "jaccard-blocks")
-    parts = sets.groupBy("component").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("parts"))
-    part, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = sets.join(parts, "component").select("*", part.alias("part"), other.alias("other"))
-    placed = placed.where("part != other or parts = 1")
-    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    placed = placed.select("component", low, high, "id", "size", "shingles")
-    sorted_rows = placed.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    return sorted_rows.mapInArrow(compare_blocks, "a long, b long")
+    typical = (F.sum("n_sets") / F.col("size")).alias("typical")
+    sets = publish(spark, rows.agg(F.collect_list("shingle").alias("shingles"), F.count("*").alias("n"), typical), "jaccard-blocks")
+
+    most_typical = F.max(F.struct("typical", "id")).getField("id").alias("centre")
+    large = sets.groupBy("component").agg(F.sum("n").alias("total"), most_typical).where(f"total > {BLOCK_SHINGLES}")
+    own = sets.select(F.col("id").alias("centre"), F.col("size").alias("centre_size"), F.col("shingles").alias("centre_shingles"))
+    centres = publish(spark, large.drop("total").join(own, "centre"), "jaccard-centres")
+    judged = publish(spark, judge_large_blocks(sets, centres), "jaccard-judged")
+
+    none = F.lit(0).cast("long")
+    small = sets.join(centres, "component", "left_anti").select(
+        "component", none.alias("low"), none.alias("high"), "id", "size", "shingles", F.lit(False).alias("near")
+    )
+    placed = small.unionByName(cut_large_blocks(judged)).repartition("component", "low", "high")
+    found = placed.sortWithinPartitions("component", "low", "high").mapInArrow(compare_blocks, "a long, b long")
+    return found.unionByName(judged.where("near").select(F.col("id").alias("a"), F.col("centre").alias("b")))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding similar sets inside one bounded block with a tree of signatures.
 
 Every set has a bitmap with a bit for each element's slot. Sets are ordered by
-size, and nodes hold the OR of the bitmaps and the range of sizes below them. Two
+size, after those that are known to be linked, and nodes hold the OR of the bitmaps and the range of sizes below them. Two
 nodes are visited together, from the root down, only while their common bits still
 allow the overlap that the smallest sets below them would need.
 """
@@ -29,14 +29,15 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int, linked: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets whose Jaccard similarity is at least ``percent`` in 100.
 
     ``sizes`` are the full sizes; ``sets`` may leave out elements that no other set has.
+    Sets marked in ``linked`` are connected already.
     Pairs that other links already connect are not compared, so a large group of near
     copies costs about one comparison per member.
     """
-    order = np.argsort(sizes, kind="stable")
+    order = np.lexsort((sizes, ~linked))
     sets, sizes = [np.sort(sets[i]) for i in order], sizes[order].astype(np.int64)
     bits = bitmaps(sets)
     spare = np.array([len(s) for s in sets]) - np.bitwise_count(bits).sum(axis=1)
@@ -47,6 +48,7 @@ def similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tup
         levels.append(tuple(step.reduceat(x, starts, axis=0) for step, x in zip(steps, levels[-1])))
 
     group, links = np.arange(len(sets)), []
+    group[: linked.sum()] = 0
     visits = [(len(levels) - 1, 0, 0)]
     while visits:
         level, i, j = visits.pop()

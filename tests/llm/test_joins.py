@@ -31,9 +31,9 @@ def test_components(spark):
 def test_similar_documents(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rng, texts = random.Random(2), [None, "", "one", "One", "one two three", " a  B\tc d e ", "a b c d e"]
-    for _ in range(8):
+    for copies in [*(rng.randint(1, 8) for _ in range(8)), 70]:
         base = [f"w{rng.randrange(500)}" for _ in range(rng.randint(5, 60))]
-        for _ in range(rng.randint(1, 8)):
+        for _ in range(copies):
             texts.append(" ".join(w if rng.random() > 0.03 else "new" + str(rng.random()) for w in base))
     docs = dict(enumerate(texts, 10))
 
