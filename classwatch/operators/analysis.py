@@ -1,4 +1,4 @@
-"""Monitoring reports over outcomes: coverage, label lags, class mix, per-device and per-model accuracy."""
+"""Monitoring reports over outcomes: coverage, class mix, per-device and per-model accuracy."""
 
 from __future__ import annotations
 
@@ -34,20 +34,6 @@ def label_coverage(samples: DataFrame, pairs: DataFrame) -> DataFrame:
     return out.withColumn("matched_share", F.col("n_matched") / F.col("n_samples"))
 
 
-def lag_quantiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact pair counts and approximate lag quantiles (seconds) per UTC day of the sample.
-
-    ``percentile_approx`` keeps a bounded sketch per day, with rank error
-    about 1 / ``accuracy`` of the day's pairs.
-    """
-    lag = (F.unix_micros("label_time") - F.unix_micros("time_stamp")).cast("double") / 1e6
-    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
-    agg = pairs.groupBy(utc_day(F.col("time_stamp")).alias("day")).agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q"))
-    return agg.select(
-        "day", "n_pairs", F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p90"), F.col("_q")[2].alias("lag_p99")
-    )
-
-
 def prediction_mix(outcomes: DataFrame) -> DataFrame:
     """Daily share of each class among true labels and among predictions."""
     day = utc_day(F.col("time_stamp"))

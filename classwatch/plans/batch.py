@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.operators import analysis, confusion, ledger, metrics, partials, quality
+from classwatch.operators import analysis, confusion, lags, ledger, metrics, partials, quality
 from classwatch.operators.degrade import mask_features
-from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, band_join, join_labels as pair_labels
+from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
 from classwatch.operators.scoring import score_linear as linear_scores
 from classwatch.operators.training import fit_linear_classifier, usable_records
@@ -529,15 +529,7 @@ def label_coverage(spark: SparkSession, tables_dir: str, tolerance_seconds: floa
 
 def label_lag_quantiles(spark: SparkSession, tables_dir: str, horizon_hours: float = 24.0) -> DataFrame:
     """Daily approximate quantiles of the delay between samples and labels of the same id."""
-    horizon = horizon_hours * 3600
-    pairs = band_join(
-        _clean_samples(spark, tables_dir),
-        _clean_labels(spark, tables_dir),
-        tolerance_seconds=horizon,
-        lower_seconds=horizon,
-        bucket_seconds=2 * horizon,
-    )
-    return analysis.lag_quantiles(pairs)
+    return lags.lag_quantiles(_clean_samples(spark, tables_dir), _clean_labels(spark, tables_dir), horizon_hours * 3600)
 
 
 SENSITIVITY_RATES = (0.0, 0.05, 0.1, 0.2, 0.3)

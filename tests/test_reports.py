@@ -1,11 +1,13 @@
 """Monitoring reports, labelled-dataset jobs, scoring and training, checked against brute force and laws."""
 
+import bisect
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from classwatch.operators import lags
 from classwatch.plans import batch
 
 
@@ -24,12 +26,12 @@ def test_lag_quantiles_rank_error_within_one_percent(spark, scale):
     samples = batch.ingest_samples(spark, scale).select("id", F.col("time_stamp").alias("s"))
     labels = batch.ingest_labels(spark, scale).select("id", F.col("time_stamp").alias("l"))
     pairs = samples.join(labels, "id").where(F.abs(F.unix_micros("l") - F.unix_micros("s")) <= 86_400_000_000)
-    lags = pairs.select(
+    found = pairs.select(
         F.to_date("s").alias("day"), ((F.unix_micros("l") - F.unix_micros("s")) / 1e6).alias("lag")
     ).toPandas()
     got = {r.day: r for r in batch.label_lag_quantiles(spark, scale).collect()}
-    assert set(got) == set(lags["day"])
-    for day, grp in lags.groupby("day"):
+    assert set(got) == set(found["day"])
+    for day, grp in found.groupby("day"):
         values = sorted(grp["lag"])
         n = len(values)
         row = got[day]
@@ -40,6 +42,22 @@ def test_lag_quantiles_rank_error_within_one_percent(spark, scale):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
+def test_lag_quantiles_of_an_id_that_recurs_all_day(spark, monkeypatch):
+    monkeypatch.setattr(lags, "POINTS", 200)
+    times = "select 'busy' as id, id as msg_offset, timestamp_micros(1772409600000000 + id * {}) as time_stamp from range({})"
+    samples, labels = spark.sql(times.format(40_000_000, 2160)), spark.sql(times.format(50_000_001, 3400))
+    pairs = sorted(
+        lag
+        for s in range(2160)
+        for lag in (label * 50.000001 - s * 40 for label in range(3400))
+        if abs(lag) <= 86_400
+    )
+    row = lags.lag_quantiles(samples, labels, 86_400).collect()
+    assert len(row) == 1 and row[0].n_pairs == len(pairs)
+    for q, found in ((0.5, row[0].lag_p50), (0.9, row[0].lag_p90), (0.99, row[0].lag_p99)):
+        assert abs(bisect.bisect(pairs, found) - q * len(pairs)) <= 0.01 * len(pairs)
+
+
 def test_missing_data_sensitivity_bounds(spark, scale):
     rows = {r.p: r for r in batch.missing_data_sensitivity(spark, scale).collect()}
     outcomes = batch.outcomes(spark, scale)
