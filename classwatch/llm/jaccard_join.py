@@ -179,9 +179,12 @@ def candidate_blocks(shared: DataFrame) -> DataFrame:
 
 
 def judge_large_blocks(sets: DataFrame, centres: DataFrame) -> DataFrame:
-    """The sets of large blocks with ``near``: whether they link with the centre of their block."""
+    """The sets of large blocks with ``near``: whether they are or link with the centre of their block.
+
+    The centre is near even if too few of its shingles are shared to show it, so every large block has a near set.
+    """
     both = F.size(F.array_intersect("shingles", "centre_shingles"))
-    near = 100 * both >= PERCENT * (F.col("size") + F.col("centre_size") - both)
+    near = (F.col("id") == F.col("centre")) | (100 * both >= PERCENT * (F.col("size") + F.col("centre_size") - both))
     return sets.join(centres, "component").select("component", "id", "size", "shingles", "n", "centre", near.alias("near"))
 
 

@@ -48,6 +48,17 @@ def test_similar_documents(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("block", [100, 900])
+def test_large_block_without_a_link_to_its_centre(spark, monkeypatch, block):
+    """Made-up pages of one template: only the last two are alike, and neither is the most typical."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    template = " ".join(f"common{i}" for i in range(80))
+    texts = [" ".join([template, *(f"own{page}-{i}" for i in range(16))]) for page in range(10)]
+    texts += [" ".join([template, *(f"pair{i}" for i in range(22)), end]) for end in ("left", "right")]
+    got = jaccard_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i for i in range(11)} | {11: 10}
+
+
 def test_similar_embeddings(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 12)
     monkeypatch.setattr(embedding_dedup, "BLOCK", 5)
