@@ -32,7 +32,12 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 #: Lowest entropy in bits per character of a random window, by what the window consists of.
-LIMITS = [(re.compile(rb"[0-9a-fA-F]+"), 3.0), (re.compile(rb"[A-Za-z0-9]+"), 3.85), (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.95)]
+LIMITS = [
+    (re.compile(rb"[0-9a-fA-F]+"), 3.0),
+    (re.compile(rb"[a-z0-9]+|[A-Z0-9]+"), 3.5),
+    (re.compile(rb"[A-Za-z0-9]+"), 3.85),
+    (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.95),
+]
 ALLOWED = [
     re.compile(rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(rb"(?i)example|placeholder|changeme|dummy|sample|your[_-]|abcdefgh|12345678|qwerty"),
