@@ -5,8 +5,8 @@ access key and a long hexadecimal string. What remains is found by entropy: long
 runs of token characters are candidates, and a window slides over each of them. The
 counts of the window's characters change by one in and one out at every step, and so
 does its Shannon entropy. A window is random when it exceeds the limit of its
-character class. Placeholders, UUIDs and sequences on the allow-list are left out, as
-is what overlaps a known form.
+character class. Placeholders, UUIDs and sequences on the allow-list are left out.
+Known forms are cut out of a candidate, and what remains on either side is judged alone.
 
 Spans are in code points with an exclusive end. A null or empty text has none.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,14 @@ def known(text: bytes) -> list[tuple[int, int, int]]:
     return found + [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
 
 
+def between(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range outside the taken ones that are long enough for a window."""
+    for s, e in [*sorted(x for x in taken if x[0] < end and x[1] > start), (end, end)]:
+        if s - start >= WINDOW:
+            yield start, s
+        start = max(start, e)
+
+
 def find(column: pa.Array) -> list:
     """The spans of every text of an Arrow array."""
     data, offsets = text_bytes(column)
@@ -87,11 +96,11 @@ def find(column: pa.Array) -> list:
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
     wanted = (ends - starts >= WINDOW) & (digits[ends] > digits[starts])
     for a, b, i in zip(starts[wanted].tolist(), ends[wanted].tolist(), owner[wanted].tolist()):
-        word, at = raw[a:b], a - int(offsets[i])
-        if (part := random_part(word)) and not any(x.search(word) for x in ALLOWED):
-            start, end = at + part[0], at + part[1]
-            if all(end <= s or e <= start for s, e, _ in found[i]):
-                found[i].append((start, end, 3))
+        first = int(offsets[i])
+        taken = [(first + s, first + e) for s, e, _ in found[i]]
+        for start, end in between(a, b, taken):
+            if (part := random_part(raw[start:end])) and not any(x.search(raw, a, b) for x in ALLOWED):
+                found[i].append((start - first + part[0], start - first + part[1], 3))
     points = np.concatenate([[0], np.cumsum(LEADS[data])])
     spans = []
     for i, own in enumerate(found):
