@@ -5,8 +5,8 @@ access key and a long hexadecimal string. What remains is found by entropy: long
 runs of token characters are candidates, and a window slides over each of them. The
 counts of the window's characters change by one in and one out at every step, and so
 does its Shannon entropy. A window is random when it exceeds the limit of its
-character class. Placeholders, UUIDs and sequences on the allow-list are left out.
-Known forms are cut out of a candidate, and what remains on either side is judged alone.
+character class. Known forms are cut out of a candidate, as are UUIDs, placeholders and
+sequences on the allow-list, and what remains on either side is judged alone.
 
 Spans are in code points with an exclusive end. A null or empty text has none.
 """
@@ -39,10 +39,14 @@ LIMITS = [
     (re.compile(rb"[A-Za-z0-9]+"), 3.85),
     (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.95),
 ]
-ALLOWED = [
-    re.compile(rb"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(rb"(?i)example|placeholder|changeme|dummy|sample|your[_-]|abcdefgh|12345678|qwerty"),
-]
+#: Harmless stretches: UUIDs, the start of "your-key" and sample keys of 40 characters from cloud manuals.
+ALLOWED = re.compile(
+    rb"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?i:your)[_-]"
+    rb"|(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{29}[A-Za-z0-9]EXAMPLEKEY(?![A-Za-z0-9+/])"
+)
+#: Words and sequences that make the letters and digits around them harmless, up to the next separator.
+ALLOWED_WORDS = re.compile(rb"(?i)example|placeholder|changeme|dummy|sample|abcdefgh|12345678|qwerty")
+WORD = re.compile(rb"[A-Za-z0-9]+")
 
 TOKEN = np.isin(BYTES, list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
 DIGIT = (BYTES >= 0x30) & (BYTES <= 0x39)
@@ -79,6 +83,12 @@ def known(text: bytes) -> list[tuple[int, int, int]]:
     return found + [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
 
 
+def harmless(text: bytes, start: int, end: int) -> list[tuple[int, int]]:
+    """The stretches of a range that the allow-list covers."""
+    words = [m.span() for m in WORD.finditer(text, start, end) if ALLOWED_WORDS.search(m[0])]
+    return words + [m.span() for m in ALLOWED.finditer(text, start, end)]
+
+
 def between(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """The parts of a range outside the taken ones that are long enough for a window."""
     for s, e in [*sorted(x for x in taken if x[0] < end and x[1] > start), (end, end)]:
@@ -98,9 +108,10 @@ def find(column: pa.Array) -> list:
     for a, b, i in zip(starts[wanted].tolist(), ends[wanted].tolist(), owner[wanted].tolist()):
         first = int(offsets[i])
         taken = [(first + s, first + e) for s, e, _ in found[i]]
-        for start, end in between(a, b, taken):
-            if (part := random_part(raw[start:end])) and not any(x.search(raw, a, b) for x in ALLOWED):
-                found[i].append((start - first + part[0], start - first + part[1], 3))
+        if any(random_part(raw[s:e]) for s, e in between(a, b, taken)):
+            for start, end in between(a, b, taken + harmless(raw, a, b)):
+                if part := random_part(raw[start:end]):
+                    found[i].append((start - first + part[0], start - first + part[1], 3))
     points = np.concatenate([[0], np.cumsum(LEADS[data])])
     spans = []
     for i, own in enumerate(found):
