@@ -1,7 +1,7 @@
 """WARC derivatives: metadata and plain-text records for archived responses.
 
 Each response record gives a ``metadata`` record with what its headers and markup say
-(status, content type, title, language, links) and, if it is text, a ``conversion``
+(status, every HTTP header, title, language, links) and, if it is text, a ``conversion``
 record with its plain text. Both name the response in WARC-Refers-To, keep its URI, date
 and payload digest, and have digests of their own, so a derivative can be traced to the
 bytes that it came from. The conversion also stands in the metadata record, which links
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+FOLD = re.compile(r"\r\n[ \t]+")
 HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>")
 BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|title)\b[^>]*>")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
@@ -58,13 +59,14 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts) if parts else body
 
 
-def http_parts(content: bytes) -> tuple[str, dict[str, str], bytes | None]:
-    """Status line, headers by lower-case name, and the decoded body (None if it can't be decoded)."""
+def http_parts(content: bytes) -> tuple[str, list[tuple[str, str]], bytes | None]:
+    """Status line, headers with lower-case names, and the decoded body (None if it can't be decoded)."""
     head, _, body = content.partition(b"\r\n\r\n")
-    first, *lines = head.decode("latin-1").split(CRLF)
+    first, *lines = FOLD.sub(" ", head.decode("latin-1")).split(CRLF)
     if not first.startswith("HTTP/"):
-        return "", {}, b""
-    headers = {k.strip().lower(): v.strip() for k, found, v in (x.partition(":") for x in lines) if found}
+        return "", [], b""
+    fields = [(k.strip().lower(), v.strip()) for k, found, v in (x.partition(":") for x in lines) if found]
+    headers = dict(fields)
     if "chunked" in headers.get("transfer-encoding", "").lower():
         body = unchunked(body)
     packed = headers.get("content-encoding", "identity").lower()
@@ -74,10 +76,10 @@ def http_parts(content: bytes) -> tuple[str, dict[str, str], bytes | None]:
         elif packed == "deflate":
             body = zlib.decompress(body)
         elif packed not in ("identity", ""):
-            return first, headers, None
+            return first, fields, None
     except (OSError, EOFError, zlib.error):
-        return first, headers, None
-    return first, headers, body
+        return first, fields, None
+    return first, fields, body
 
 
 def plain_text(page: str) -> str:
@@ -121,7 +123,7 @@ def record(kind: str, response: dict, content_type: str, block: str) -> dict:
 def derive(response: dict) -> list[dict]:
     """The metadata record of a response and, if it is text, its conversion."""
     status, headers, body = http_parts(response["content"] or b"")
-    kind = headers.get("content-type", "")
+    kind = dict(headers).get("content-type", "")
     textual = body is not None and ("html" in kind or kind.startswith("text/") or not kind)
     page, made = "", []
     if textual:
@@ -136,7 +138,7 @@ def derive(response: dict) -> list[dict]:
     fields = [
         ("source-status", status),
         ("source-payload-digest", response["payload_digest"] or digest(body or b"")),
-        *((f"source-{k}", headers[k]) for k in ("content-type", "last-modified", "content-language", "server") if k in headers),
+        *((f"source-{one_line(k)}", v) for k, v in headers),
         ("title", html.unescape(title[1]) if title else ""),
         ("language", language[1] if language else ""),
         *(("conversion", x["record_id"]) for x in made),
@@ -147,7 +149,8 @@ def derive(response: dict) -> list[dict]:
             fields.append(("outlink", urljoin(base, link)))
         except ValueError:
             fields.append(("outlink", link))
-    block = "".join(f"{k}: {one_line(v)}{CRLF}" for k, v in fields if v)
+    # a header may be sent without a value; other fields without one say nothing
+    block = "".join(f"{k}: {one_line(v)}{CRLF}" for k, v in fields if v or (status and k.startswith("source-")))
     return [record("metadata", response, "application/warc-fields", block), *made]
 
 

@@ -144,3 +144,12 @@ def test_warc_records(spark, tmp_path):
         at += len(head.encode()) + 4 + int(head.partition("Content-Length: ")[2].split()[0])
         assert head.startswith("WARC/1.1") and written[at : at + 4] == b"\r\n\r\n"
         at += 4
+
+
+def test_metadata_keeps_every_header():
+    sent = ["Date: Thu, 01 Jan 2026 00:00:00 GMT", "Set-Cookie: a=1", "Set-Cookie: b=2", "ETag: \"x\"", "Cache-Control: no-cache,\r\n no-store", "X-Empty:"]
+    content = "\r\n".join(["HTTP/1.1 200 OK", *sent, "", "text"]).encode()
+    about = warc.derive({"record_id": "<urn:uuid:1>", "target_uri": None, "date": None, "payload_digest": None, "content": content})[0]
+    lines = about["record"].split("\r\n")
+    for line in ("date: Thu, 01 Jan 2026 00:00:00 GMT", "set-cookie: a=1", "set-cookie: b=2", 'etag: "x"', "cache-control: no-cache, no-store", "x-empty: "):
+        assert lines.count(f"source-{line}") == 1
