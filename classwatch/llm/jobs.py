@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.llm import (
+    collocations,
     embedding_dedup,
     jaccard_join,
     language_id,
@@ -17,6 +18,7 @@ from classwatch.llm import (
     quality_model,
     secret_scan,
 )
+from classwatch.llm import hard_negatives as negatives
 from classwatch.llm import quality_rules as rules
 from classwatch.sources.sinks import publish
 from classwatch.sources.tables import read_table
@@ -94,3 +96,20 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None =
     vocabulary = piece_encoder.Vocabulary.load(spark, path)
     encoded = piece_encoder.encode(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "exact", "pieces")
+
+
+def phrases(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:
+    """The best collocations of two and three words in every language."""
+    frequent = collocations.frequent_phrases(read_table(spark, tables_dir, "documents"))
+    best = collocations.ranked(collocations.collocations(frequent), top)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for every positive of every fiftieth vector.
+
+    A seventh of the labels are shifted by one, as wrong labels for the mining to cope with.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(vectors.withColumn("label", shifted), F.col("id") % 50 == 0)
