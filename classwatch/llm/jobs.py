@@ -13,6 +13,7 @@ from classwatch.llm import (
     jaccard_join,
     language_id,
     license_scan,
+    main_text,
     packing,
     piece_encoder,
     quality_model,
@@ -113,3 +114,8 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.mine(vectors.withColumn("label", shifted), F.col("id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
