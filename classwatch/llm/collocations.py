@@ -2,10 +2,14 @@
 
 A text is lower-cased (A-Z), cut into pieces at punctuation and line ends, and the pieces
 into words at blanks. Prefix polynomials over the words give every phrase of up to
-``max_words`` words a 64-bit fingerprint in a few numpy calls. Only fingerprints are
-shuffled, each with its count, a checksum and a pointer to one occurrence. The text is
-read again where a pointer of a frequent fingerprint leads, which gives the phrase its
-words. The checksum is the sum of a second hash over all occurrences: if it isn't the
+``max_words`` words a 64-bit fingerprint in a few numpy calls. A phrase can only be frequent
+if the phrases in it are, so the lengths are counted one after the other, and a bitmap of
+fixed size tells which fingerprints can be frequent. It lets some others pass, the more the
+fuller it is, but never stops a frequent one.
+
+What passes is shuffled, each fingerprint with its count, a checksum and a pointer to one
+occurrence. The text is read again where a pointer of a frequent fingerprint leads, which
+gives the phrase its words. The checksum is the sum of a second hash over all occurrences: if it isn't the
 phrase's own hash times its count, different phrases share the fingerprint, and those are
 counted anew under both hashes.
 
@@ -27,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from classwatch.llm.text import BASE, BYTES, CODES, LOWERED, PIECE_BYTES, mix, pieces, powers, runs, span_hashes, text_bytes
 from classwatch.sources.sinks import publish
@@ -44,6 +49,8 @@ WORD_AT = re.compile(rb"[\x20\x09]*([^\x20\x09-\x0D.,;:!?]+)")
 #: Codes of the second hash, one for each byte value.
 OTHER = mix(CODES)
 PRIME = np.uint64((1 << 31) - 1)
+#: The bitmap has two to this power bits (16 MB), enough for some ten million frequent phrases.
+FILTER_BITS = 27
 #: Room for the number of words in a pointer, beside the byte where the phrase starts.
 SIZES = 8
 
@@ -84,41 +91,69 @@ def parts(data: np.ndarray) -> Iterator[tuple[int, int]]:
     yield start, len(data)
 
 
-def occurrences(docs: DataFrame, max_words: int, bits: int, apart: bool) -> DataFrame:
+def passes(prints: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint can be frequent."""
+    place = prints >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of (text, seed, doc) rows piece by piece, with the seed and doc of every text and where it starts."""
+    for batch in batches:
+        for piece in pieces(batch):
+            data, offsets = text_bytes(piece.column(0))
+            seeds, docs = (piece.column(k).to_numpy().view(np.uint64) for k in (1, 2))
+            for low, high in parts(data):
+                words = Words(LOWERED[data[low:high]], np.clip(offsets - low, 0, high - low))
+                if len(words.starts):
+                    yield words, seeds, docs, offsets[:-1] - low
+
+
+def possible(docs: DataFrame, size: int, shorter: np.ndarray, min_count: int, mask: np.uint64) -> DataFrame:
+    """Bits (slot, bits) of the phrases of ``size`` words that can be frequent, given those of the shorter ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, seeds, _, _ in read_words(batches):
+            first = words.phrases(size)
+            for skip in (0, 1) if size > 1 else ():
+                first = first[passes(words.hashes(first + skip, size - 1, seeds[words.owner[first]])[0] & mask, shorter)]
+            keys, n = np.unique(words.hashes(first, size, seeds[words.owner[first]])[0] & mask, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["print", "n"])
+
+    counted = docs.select("text", "seed", "doc").mapInArrow(run, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+    marked = counted.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", 64 - FILTER_BITS).alias("place"))
+    return marked.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+
+
+def occurrences(docs: DataFrame, max_words: int, bitmap: np.ndarray, mask: np.uint64, apart: bool) -> DataFrame:
     """Fingerprints of each piece of text: (print, n, sum, doc, at), ``at`` pointing to one occurrence in ``doc``.
 
     ``sum`` adds up the second hashes. With ``apart``, phrases that differ in them get rows of their own.
     """
-    mask = np.uint64((1 << bits) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                data, offsets = text_bytes(piece.column(0))
-                seeds, docs_of = (piece.column(k).to_numpy().view(np.uint64) for k in (1, 2))
-                for low, high in parts(data):
-                    words = Words(LOWERED[data[low:high]], np.clip(offsets - low, 0, high - low))
-                    if len(words.starts) == 0:
-                        continue
-                    sets = []
-                    for size in range(max_words + 1):
-                        first = words.phrases(size)
-                        owner = words.owner[first]
-                        places = (words.starts[first] + low - offsets[owner]) * SIZES + size
-                        sets.append((*words.hashes(first, size, seeds[owner]), docs_of[owner], places))
-                    keys, checks, where, places = (np.concatenate(x) for x in zip(*sets))
-                    keys &= mask
-                    order = np.lexsort((checks, keys)) if apart else np.argsort(keys)
-                    keys, checks = keys[order], checks[order]
-                    new = np.concatenate([[True], keys[1:] != keys[:-1]])
-                    if apart:
-                        new[1:] |= checks[1:] != checks[:-1]
-                    at = np.flatnonzero(new)
-                    made = [
-                        keys[at].view(np.int64), np.diff(at, append=len(keys)),
-                        np.add.reduceat(checks, at).view(np.int64), where[order[at]].view(np.int64), places[order[at]],
-                    ]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in made], names=["print", "n", "sum", "doc", "at"])
+        for words, seeds, docs_of, begins in read_words(batches):
+            sets = []
+            for size in range(max_words + 1):
+                first = words.phrases(size)
+                owner = words.owner[first]
+                keys, checks = words.hashes(first, size, seeds[owner])
+                keys &= mask
+                kept = passes(keys, bitmap) if size else slice(None)
+                places = (words.starts[first] - begins[owner]) * SIZES + size
+                sets.append([x[kept] for x in (keys, checks, docs_of[owner], places)])
+            keys, checks, where, places = (np.concatenate(x) for x in zip(*sets))
+            order = np.lexsort((checks, keys)) if apart else np.argsort(keys)
+            keys, checks = keys[order], checks[order]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            if apart:
+                new[1:] |= checks[1:] != checks[:-1]
+            at = np.flatnonzero(new)
+            made = [
+                keys[at].view(np.int64), np.diff(at, append=len(keys)),
+                np.add.reduceat(checks, at).view(np.int64), where[order[at]].view(np.int64), places[order[at]],
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in made], names=["print", "n", "sum", "doc", "at"])
 
     return docs.select("text", "seed", "doc").mapInArrow(run, "print long, n long, sum long, doc long, at long")
 
@@ -133,14 +168,13 @@ def phrase_at(text: bytes, at: int) -> bytes:
     return b" ".join(words)
 
 
-def read_phrases(docs: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
+def read_phrases(docs: DataFrame, counted: DataFrame, mask: np.uint64) -> DataFrame:
     """The phrases behind counted fingerprints: (lang, phrase, words, n, print, sound), read from the texts.
 
     ``sound`` is false where different phrases share the fingerprint.
     """
     spots = counted.groupBy("doc").agg(F.collect_list(F.struct("print", "n", "sum", "at")).alias("spots"))
     pointed = docs.join(spots, "doc").select("text", "seed", "lang", "spots")
-    mask = np.uint64((1 << bits) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +216,9 @@ def frequent_phrases(
     if not 1 <= max_words < SIZES:
         raise ValueError(f"max_words must be from 1 to {SIZES - 1}, not {max_words}")
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")).alias("doc"))
+    mask = np.uint64((1 << 64) - (1 << (64 - bits)))
+    number = F.col(f"`{key}`").cast("long") if isinstance(docs.schema[key].dataType, T.IntegralType) else F.xxhash64(F.col(f"`{key}`").cast("string"))
+    rows = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.when(F.col(f"`{key}`").isNotNull(), number).otherwise(F.xxhash64(F.col(f"`{text}`"))).alias("doc"))
     rows = rows.where("text != ''").select("text", "lang", F.xxhash64("lang").alias("seed"), "doc")
 
     def counted(found: DataFrame, *keys: str) -> DataFrame:
@@ -190,13 +226,18 @@ def frequent_phrases(
         sums = [F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.first("doc").alias("doc"), F.first("at").alias("at")]
         return found.groupBy(*keys).agg(*sums).where(F.col("n") >= min_count)
 
-    every = counted(occurrences(rows, max_words, bits, apart=False), "print")
-    phrases = publish(spark, read_phrases(rows, every, bits), "phrases")
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for size in range(1, max_words + 1):
+        slots = possible(rows, size, bitmap, min_count, mask).toArrow()
+        bitmap = bitmap.copy()
+        bitmap[slots["slot"].to_numpy()] |= slots["bits"].to_numpy().view(np.uint64)
+    every = counted(occurrences(rows, max_words, bitmap, mask, apart=False), "print")
+    phrases = publish(spark, read_phrases(rows, every, mask), "phrases")
     clashes = phrases.where("not sound").select("print").distinct()
     if not clashes.isEmpty():
-        again = occurrences(rows, max_words, bits, apart=True).join(clashes, "print", "left_semi")
+        again = occurrences(rows, max_words, bitmap, mask, apart=True).join(clashes, "print", "left_semi")
         again = counted(again.withColumn("own", F.expr("sum div n")), "print", "own").drop("own")
-        phrases = phrases.where("sound").unionByName(publish(spark, read_phrases(rows, again, bits).where("sound"), "clashing-phrases"))
+        phrases = phrases.where("sound").unionByName(publish(spark, read_phrases(rows, again, mask).where("sound"), "clashing-phrases"))
     return phrases.select("lang", "phrase", "words", "n")
 
 
