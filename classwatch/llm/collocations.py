@@ -197,10 +197,14 @@ def read_phrases(docs: DataFrame, counted: DataFrame, mask: np.uint64) -> DataFr
                     own = size == k
                     found[own], checks[own] = words.hashes(first[own], k, seeds[own])
                 sound = checks * n.view(np.uint64) == sums.view(np.uint64)
-                right = pa.array((found & mask) == keys.view(np.uint64))
-                langs = piece.column(2).take(pa.array(owner))
-                made = [langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(size), pa.array(n), pa.array(keys), pa.array(sound)]
-                yield pa.RecordBatch.from_arrays(made, names=["lang", "phrase", "words", "n", "print", "sound"]).filter(right)
+                # a row that shares its id with the pointer's may hold anything at that place
+                right = np.flatnonzero((found & mask) == keys.view(np.uint64))
+                made = [
+                    piece.column(2).take(pa.array(owner[right])),
+                    pa.array(phrases, pa.binary()).take(pa.array(right)).cast(pa.string()),
+                    *[pa.array(x[right]) for x in (size, n, keys, sound)],
+                ]
+                yield pa.RecordBatch.from_arrays(made, names=["lang", "phrase", "words", "n", "print", "sound"])
 
     found = pointed.mapInArrow(run, "lang string, phrase string, words long, n long, print long, sound boolean")
     return found.distinct()  # rows that repeat a document are all read
