@@ -10,13 +10,15 @@ the pieces that the model's own encoder returns.
 
 Normalisation is the model's. A character without a piece becomes its byte pieces. A null
 or empty text has no pieces. Models must be of the byte-pair kind with byte pieces, and
-none of their pieces may run on into a next word.
+none of their pieces may run on into a next word. Every row is encoded, repeated ones
+too, and a column that is named like a result is replaced by it. Texts may have any length.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +46,22 @@ def slots(pairs: np.ndarray) -> np.ndarray:
 def merge(word: str, rank: dict[str, float]) -> tuple[list[str], dict[str, tuple[str, str]]]:
     """Byte-pair merging as defined: the best pair first, the leftmost of equal ones; and each merge's parts."""
     parts, made = list(word), {}
-    while True:
-        pairs = [(rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in rank]
-        if not pairs:
-            return parts, made
-        _, i = min(pairs)
-        made[parts[i] + parts[i + 1]] = (parts[i], parts[i + 1])
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+    waiting = [(rank[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in rank]
+    heapify(waiting)
+    while waiting:
+        _, i, joined = heappop(waiting)
+        j = after[i]
+        if not parts[i] or j == len(parts) or parts[i] + parts[j] != joined:
+            continue  # one of the two has been merged with another since
+        made[joined] = (parts[i], parts[j])
+        parts[i], parts[j], after[i] = joined, "", after[j]
+        if after[i] < len(parts):
+            before[after[i]] = i
+        for a, b in ((before[i], i), (i, after[i])):
+            if a >= 0 and b < len(parts) and parts[a] + parts[b] in rank:
+                heappush(waiting, (rank[parts[a] + parts[b]], a, parts[a] + parts[b]))
+    return [part for part in parts if part], made
 
 
 @dataclass
