@@ -16,7 +16,7 @@ is at least 0.75, and a group is everything that links reach. No link is missed:
 A document with one to four words has its whole sequence as its only shingle. One
 without words has an empty set, links with nothing and is its own group, as is one
 with a null id. Rows that repeat an id are in that id's groups; the row's own text
-decides its ``n_shingles``.
+decides its ``n_shingles``. Other columns play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -146,10 +146,10 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], names=["a", "b"])
 
 
-def shared_sets(docs: DataFrame, classes: DataFrame, id_column: str, text: str) -> DataFrame:
+def shared_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, size, shingle, n_sets) of the shingles that at least two sets hold, for sets that can link."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col("text").cast("string"))
     halves = texts.mapInArrow(half_of_shingles, "shingle long, signature long, shared boolean")
     single = halves.groupBy("shingle").agg(
         F.min("signature").alias("signature"), F.max("signature").alias("other"), F.max("shared").alias("shared")
@@ -159,7 +159,7 @@ def shared_sets(docs: DataFrame, classes: DataFrame, id_column: str, text: str)
     ids = publish(spark, open_sets.select(F.col("id").alias("open_id"), "signature"), "jaccard-open")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    texts = docs.join(ids, docs[id_column] == F.col("open_id")).select(F.col(text).cast("string"), F.col("open_id").cast("long"), "signature")
+    texts = docs.join(ids, F.col("id") == F.col("open_id")).select(F.col("text").cast("string"), F.col("open_id").cast("long"), "signature")
     sets = publish(spark, texts.mapInArrow(all_shingles, "id long, size long, shingle long"), "jaccard-sets")
     n_sets = sets.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("id").alias("first"), F.max("id").alias("last"))
     n_sets = n_sets.where("first < last").drop("first", "last")
@@ -232,10 +232,11 @@ def links(shared: DataFrame, blocks: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's id, ``n_shingles`` and ``component_id``, the smallest id of its group."""
     spark = docs.sparkSession
-    profiles = publish(spark, profile(docs, text, [id_column]).withColumnRenamed(id_column, "id"), "jaccard-profiles")
+    docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    profiles = publish(spark, profile(docs, "text", ["id"]), "jaccard-profiles")
     classes = profiles.where("n_shingles > 0 and id is not null").groupBy("signature", "n_shingles").agg(F.min("id").alias("id"))
     classes = publish(spark, classes, "jaccard-classes")
-    shared = shared_sets(docs, classes, id_column, text)
+    shared = shared_sets(docs, classes)
     joined = components(links(shared, candidate_blocks(shared)))
     found = classes.join(joined, F.col("id") == F.col("node"), "left")
     found = found.select("signature", "n_shingles", F.coalesce("component", "id").alias("component_id"))
