@@ -8,7 +8,8 @@ does its Shannon entropy. A window is random when it exceeds the limit of its
 character class. Known forms are cut out of a candidate, as are UUIDs, placeholders and
 sequences on the allow-list, and what remains on either side is judged alone.
 
-Spans are in code points with an exclusive end. A null or empty text has none.
+Spans are in code points with an exclusive end. A null or empty text has none. Every row is
+scanned, repeated ones too, and a column named ``spans`` is replaced. Texts may have any length.
 """
 
 from __future__ import annotations
@@ -89,35 +90,58 @@ def harmless(text: bytes, start: int, end: int) -> list[tuple[int, int]]:
     return words + [m.span() for m in ALLOWED.finditer(text, start, end)]
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def between(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The parts of a range outside the taken ones that are long enough for a window."""
-    for s, e in [*sorted(x for x in taken if x[0] < end and x[1] > start), (end, end)]:
+    """The parts of a range outside the taken ones, which overlap it, that are long enough for a window."""
+    for s, e in [*joined(taken), (end, end)]:
         if s - start >= WINDOW:
             yield start, s
         start = max(start, e)
 
 
-def find(column: pa.Array) -> list:
-    """The spans of every text of an Arrow array."""
-    data, offsets = text_bytes(column)
+def secrets(data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int, int]]]:
+    """(start, end, kind) of the secrets of every text, in bytes of the text, by start and kind."""
     raw = data.tobytes()
     found = [known(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     starts, ends, owner = runs(TOKEN[data], offsets)
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
     wanted = (ends - starts >= WINDOW) & (digits[ends] > digits[starts])
+    text, cover, at = -1, [], 0
     for a, b, i in zip(starts[wanted].tolist(), ends[wanted].tolist(), owner[wanted].tolist()):
         first = int(offsets[i])
-        taken = [(first + s, first + e) for s, e, _ in found[i]]
+        if i != text:
+            text, cover, at = i, joined([(first + s, first + e) for s, e, _ in found[i]]), 0
+        while at < len(cover) and cover[at][1] <= a:
+            at += 1
+        stop = at
+        while stop < len(cover) and cover[stop][0] < b:
+            stop += 1
+        taken = cover[at:stop]
         if any(random_part(raw[s:e]) for s, e in between(a, b, taken)):
             for start, end in between(a, b, taken + harmless(raw, a, b)):
                 if part := random_part(raw[start:end]):
                     found[i].append((start - first + part[0], start - first + part[1], 3))
+    return [sorted(own, key=lambda x: (x[0], x[2])) for own in found]
+
+
+def find(column: pa.Array) -> list:
+    """The spans of every text of an Arrow array."""
+    data, offsets = text_bytes(column)
     points = np.concatenate([[0], np.cumsum(LEADS[data])])
     spans = []
-    for i, own in enumerate(found):
-        first = int(offsets[i])
+    for first, own in zip(offsets.tolist(), secrets(data, offsets)):
         point = lambda x, first=first: int(points[first + x] - points[first])
-        spans.append([{"kind": KINDS[k], "start": point(s), "end": point(e)} for s, e, k in sorted(own, key=lambda x: (x[0], x[2]))])
+        spans.append([{"kind": KINDS[k], "start": point(s), "end": point(e)} for s, e, k in own])
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     return [pa.array(spans, pa.list_(kind))]
 
@@ -127,6 +151,24 @@ def scan(docs: DataFrame, text: str = "text", keep: list[str] | None = None) ->
     return map_texts(docs, text, SPANS, find, keep)
 
 
+def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Documents with every secret replaced by ``mark``; spans that touch or overlap become one mark."""
+
+    def run(column: pa.Array) -> list:
+        data, offsets = text_bytes(column)
+        texts = column.to_pylist()
+        for i, own in enumerate(secrets(data, offsets)):
+            if own:
+                raw, parts, at = data[offsets[i] : offsets[i + 1]].tobytes(), [], 0
+                for start, end in joined([(s, e) for s, e, _ in own]):
+                    parts += [raw[at:start], mark.encode()]
+                    at = end
+                texts[i] = b"".join([*parts, raw[at:]]).decode()
+        return [pa.array(texts, pa.string())]
+
+    return map_texts(docs, text, f"`{text}` string", run).select(*[f"`{c}`" for c in docs.columns])
+
+
 def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; spans that touch or overlap become one mark."""
     step = f"""aggregate(`{spans}`, struct('' as done, 0L as at), (s, x) -> struct(
