@@ -25,10 +25,10 @@ OPEN, CLOSE, TEXT, RAW_TEXT = range(4)
 def tokens(page: str) -> Iterator[tuple[int, str, str]]:
     """(OPEN, name, attributes), (CLOSE, name, ''), (TEXT, '', text) and (RAW_TEXT, name, text), names in lower case.
 
-    A tag that the page breaks off comes as raw text without a name.
+    A comment comes as raw text named ``!``, a tag that the page breaks off as raw text without a name.
     """
     at, shown, size = 0, 0, len(page)
-    tag, comment_end = TAG, "-->"
+    tag, closing = TAG, True
     while (at := page.find("<", at)) >= 0:
         after = page[at + 1 : at + 3]
         if after[:1].isascii() and (after[:1].isalpha() or (after[:1] == "/" and after[1:].isascii() and after[1:].isalpha())):
@@ -54,8 +54,10 @@ def tokens(page: str) -> Iterator[tuple[int, str, str]]:
                 yield TEXT, "", page[shown:at]
             end = -1
             if page.startswith("<!--", at):
-                end = page.find(comment_end, at + 2)
-                comment_end = comment_end if end >= 0 else ">"  # no later comment has an end either
+                end = page.find("-->", at + 2) if closing else -1
+                closing = end >= 0  # without an end, no later comment has one either
+                if end >= 0:
+                    yield RAW_TEXT, "!", page[at:end]
             end = end if end >= 0 else page.find(">", at)
             if end < 0:
                 yield RAW_TEXT, "", page[at:]

@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import html
 import re
 import uuid
 import zlib
@@ -28,17 +27,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classwatch.llm.markup import CLOSE, OPEN, RAW_TEXT, TEXT, attributes, decoded, tokens
+
 CRLF = "\r\n"
 FOLD = re.compile(r"\r\n[ \t]+")
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>")
-BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|title)\b[^>]*>")
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+#: Elements whose content isn't shown, and those that begin and end a line.
+HIDDEN = frozenset("script style head noscript template".split())
+BREAKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section nav header footer blockquote pre title".split())
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\s*\n\s*")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-LANGUAGE = re.compile(r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)")
+LANGUAGE = re.compile(r"[\w-]+")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w-]+)")
-LINK = re.compile(r"(?i)<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 COLUMNS = (
     "source_id string, record_id string, warc_type string, refers_to string, target_uri string, "
@@ -52,10 +52,10 @@ def digest(block: bytes) -> str:
 
 def unchunked(body: bytes) -> bytes:
     """Join the parts of a chunked body; what isn't chunked stays as it is."""
-    parts, rest = [], body
-    while (m := re.match(rb"([0-9a-fA-F]+)[^\r\n]*\r\n", rest)) and (size := int(m[1], 16)):
-        parts.append(rest[m.end() : m.end() + size])
-        rest = rest[m.end() + size + 2 :]
+    parts, at = [], 0
+    while (m := CHUNK.match(body, at)) and (size := int(m[1], 16)):
+        parts.append(body[m.end() : m.end() + size])
+        at = m.end() + size + 2
     return b"".join(parts) if parts else body
 
 
@@ -82,10 +82,35 @@ def http_parts(content: bytes) -> tuple[str, list[tuple[str, str]], bytes | None
     return first, fields, body
 
 
-def plain_text(page: str) -> str:
-    """The visible text of a page, one line per block."""
-    page = BREAK.sub("\n", HIDDEN.sub(" ", page))
-    return LINES.sub("\n", BLANKS.sub(" ", html.unescape(TAG.sub("", page)))).strip()
+def read_page(page: str) -> tuple[str, str, str, list[str]]:
+    """The visible text of a page, one line per block, its title, its language and its links."""
+    parts, hidden, title, heading, language, links = [], None, None, "", "", []
+    for kind, name, text in tokens(page):
+        if kind == RAW_TEXT:
+            parts.append(" " if name in ("!", "script", "style") else text)
+            heading = text if name == "title" else heading
+            continue
+        if kind == TEXT:
+            parts.append(text)
+            continue
+        if kind == OPEN and name == "a":
+            links += [v for k, v in attributes(text).items() if k == "href"]
+        elif kind == OPEN and name == "html" and not language:
+            found = attributes(text)
+            language = found.get("lang") or found.get("xml:lang", "")
+        elif kind == CLOSE and name == "title" and title is None:
+            title = decoded(heading)
+        if name in BREAKS:
+            parts.append("\n")
+        elif name in HIDDEN:
+            if kind == OPEN:
+                hidden = hidden or (name, len(parts))
+            elif hidden and hidden[0] == name:
+                parts[hidden[1] :] = [" "]
+                hidden = None
+    shown = LINES.sub("\n", BLANKS.sub(" ", decoded("".join(parts)))).strip()
+    tag = LANGUAGE.match(language)
+    return shown, title or "", tag[0] if tag else "", links
 
 
 def one_line(value: str) -> str:
@@ -125,7 +150,7 @@ def derive(response: dict) -> list[dict]:
     status, headers, body = http_parts(response["content"] or b"")
     kind = dict(headers).get("content-type", "")
     textual = body is not None and ("html" in kind or kind.startswith("text/") or not kind)
-    page, made = "", []
+    page, made, title, language, links = "", [], "", "", []
     if textual:
         charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
         try:
@@ -133,18 +158,18 @@ def derive(response: dict) -> list[dict]:
         except LookupError:
             page = body.decode("utf-8", "replace")
         marked = "html" in kind or not kind
-        made.append(record("conversion", response, "text/plain; charset=utf-8", plain_text(page) if marked else page))
-    title, language = TITLE.search(page), LANGUAGE.search(page)
+        shown, title, language, links = read_page(page)
+        made.append(record("conversion", response, "text/plain; charset=utf-8", shown if marked else page))
     fields = [
         ("source-status", status),
         ("source-payload-digest", response["payload_digest"] or digest(body or b"")),
         *((f"source-{one_line(k)}", v) for k, v in headers),
-        ("title", html.unescape(title[1]) if title else ""),
-        ("language", language[1] if language else ""),
+        ("title", title),
+        ("language", language),
         *(("conversion", x["record_id"]) for x in made),
     ]
     base = response["target_uri"] or ""
-    for link in dict.fromkeys(html.unescape(next(filter(None, x), "")) for x in LINK.findall(page)):
+    for link in dict.fromkeys(links):
         try:
             fields.append(("outlink", urljoin(base, link)))
         except ValueError:
