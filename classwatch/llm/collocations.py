@@ -109,8 +109,8 @@ def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.nd
                     yield words, seeds, docs, offsets[:-1] - low
 
 
-def possible(docs: DataFrame, size: int, shorter: np.ndarray, min_count: int, mask: np.uint64) -> DataFrame:
-    """Bits (slot, bits) of the phrases of ``size`` words that can be frequent, given those of the shorter ones."""
+def possible(docs: DataFrame, size: int, shorter: np.ndarray, min_count: int, mask: np.uint64) -> np.ndarray:
+    """A bitmap of the phrases of ``size`` words that can be frequent, given those of the shorter ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, seeds, _, _ in read_words(batches):
@@ -121,8 +121,16 @@ def possible(docs: DataFrame, size: int, shorter: np.ndarray, min_count: int, ma
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["print", "n"])
 
     counted = docs.select("text", "seed", "doc").mapInArrow(run, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    marked = counted.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", 64 - FILTER_BITS).alias("place"))
-    return marked.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+    return bits(counted.where(F.col("n") >= min_count), "print")
+
+
+def bits(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of the values in ``column``, to be asked with ``passes``; it is put together by Spark."""
+    place = rows.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("place"))
+    slots = place.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
 
 def occurrences(docs: DataFrame, max_words: int, bitmap: np.ndarray, mask: np.uint64, apart: bool) -> DataFrame:
@@ -174,7 +182,14 @@ def read_phrases(docs: DataFrame, counted: DataFrame, mask: np.uint64) -> DataFr
     ``sound`` is false where different phrases share the fingerprint.
     """
     spots = counted.groupBy("doc").agg(F.collect_list(F.struct("print", "n", "sum", "at")).alias("spots"))
-    pointed = docs.join(spots, "doc").select("text", "seed", "lang", "spots")
+    wanted = bits(counted.select(F.xxhash64("doc").alias("doc")), "doc")
+
+    def pointed_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch.column(4).to_numpy().view(np.uint64), wanted)))
+
+    hashed = docs.select("text", "seed", "lang", "doc", F.xxhash64("doc").alias("hash"))
+    pointed = hashed.mapInArrow(pointed_at, hashed.schema).join(spots, "doc").select("text", "seed", "lang", "spots")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,15 +241,13 @@ def frequent_phrases(
     rows = rows.where("text != ''").select("text", "lang", F.xxhash64("lang").alias("seed"), "doc")
 
     def counted(found: DataFrame, *keys: str) -> DataFrame:
-        # all firsts of a group come from the same row
-        sums = [F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.first("doc").alias("doc"), F.first("at").alias("at")]
-        return found.groupBy(*keys).agg(*sums).where(F.col("n") >= min_count)
+        # pointers to the smallest id leave many texts without any, and those needn't be read again
+        sums = [F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.min("doc").alias("doc"), F.min_by("at", "doc").alias("at")]
+        return publish(spark, found.groupBy(*keys).agg(*sums).where(F.col("n") >= min_count), "fingerprints")
 
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for size in range(1, max_words + 1):
-        slots = possible(rows, size, bitmap, min_count, mask).toArrow()
-        bitmap = bitmap.copy()
-        bitmap[slots["slot"].to_numpy()] |= slots["bits"].to_numpy().view(np.uint64)
+        bitmap = bitmap | possible(rows, size, bitmap, min_count, mask)
     every = counted(occurrences(rows, max_words, bitmap, mask, apart=False), "print")
     phrases = publish(spark, read_phrases(rows, every, mask), "phrases")
     clashes = phrases.where("not sound").select("print").distinct()
@@ -246,9 +259,9 @@ def frequent_phrases(
 
 
 def collocations(phrases: DataFrame) -> DataFrame:
-    """Score frequent phrases of two or more words: (lang, phrase, a, l, r, n, score), absorbed ones left out.
+    """Score frequent phrases of two or more words: (lang, phrase, a, l, r, score), absorbed ones left out.
 
-    ``a`` is the phrase's count, ``l`` and ``r`` are those of its parts, ``n`` is the number of words of the language.
+    ``a`` is the phrase's count, ``l`` and ``r`` are those of its parts.
     """
     several = phrases.where("words >= 2").withColumnRenamed("n", "a")
     split = several.withColumn("parts", F.split("phrase", " ")).withColumn("k", F.explode(F.expr("sequence(1, int(words) - 1)")))
@@ -268,12 +281,15 @@ def collocations(phrases: DataFrame) -> DataFrame:
     longer = longer.withColumn("size", F.explode(F.expr("sequence(2, int(words) - 1)")))
     longer = longer.withColumn("first", F.explode(F.expr("sequence(1, int(words) - size + 1)")))
     around = longer.groupBy("lang", F.expr(part.format("first", "size")).alias("phrase")).agg(F.max("a").alias("around"))
-    total = phrases.where("words = 0").select("lang", "n")
     kept = weakest.join(around, ["lang", "phrase"], "left").where(f"around is null or 100 * around < {ABSORBED} * a")
-    return kept.join(total, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+    return kept.select("lang", "phrase", "a", "l", "r", "score")
 
 
-def ranked(scored: DataFrame, top: int) -> DataFrame:
-    """The ``top`` phrases of every language with their ``rank``: by score, count and phrase (in byte order)."""
+def ranked(phrases: DataFrame, top: int) -> DataFrame:
+    """The ``top`` collocations of every language with their ``rank``: by score, count and phrase (in byte order).
+
+    ``n`` is the number of words of the language.
+    """
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = collocations(phrases).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(phrases.where("words = 0").select("lang", "n"), "lang")

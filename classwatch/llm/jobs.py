@@ -102,7 +102,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None =
 def phrases(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:
     """The best collocations of two and three words in every language."""
     frequent = collocations.frequent_phrases(read_table(spark, tables_dir, "documents"))
-    best = collocations.ranked(collocations.collocations(frequent), top)
+    best = collocations.ranked(frequent, top)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -72,14 +72,14 @@ def test_frequent_phrases(spark, bits):
     docs = spark.createDataFrame([(None if i % 7 == 0 else i // 2, *r, "c") for i, r in enumerate(rows)], "doc_id int, text string, lang string, print string")
     found = collocations.frequent_phrases(docs, min_count=4, bits=bits)
     assert sorted((r.lang, r.phrase, r.n) for r in found.collect()) == sorted(phrases_of(rows, 4))
-    assert collocations.ranked(collocations.collocations(collocations.frequent_phrases(docs.limit(0))), 5).count() == 0
+    assert collocations.ranked(collocations.frequent_phrases(docs.limit(0)), 5).count() == 0
 
 
 def test_scores_and_absorbed_phrases(spark):
     n = 5_000_000_000_000
     rows = [("en", "", 0, 9 * n), ("en", "new", 1, 3 * n), ("en", "york", 1, n), ("en", "city", 1, n), ("en", "new york", 2, n),
             ("en", "york city", 2, n // 4), ("en", "new york city", 3, n // 4)]
-    scored = collocations.collocations(spark.createDataFrame(rows, "lang string, phrase string, words long, n long"))
+    scored = collocations.ranked(spark.createDataFrame(rows, "lang string, phrase string, words long, n long"), 5)
     found = {r.phrase: (r.a, r.l, r.r, r.n, r.score) for r in scored.collect()}
     assert found == {"new york": (n, 3 * n, n, 9 * n, 333333), "new york city": (n // 4, n, n, 9 * n, 62500)}
 
