@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classwatch.sources.messages import decode_json_text
+from classwatch.sources.messages import decode_json_text, with_json_object
 
 MATRIX_MESSAGE_FIELDS = ["query_id", "batch_id", "window_start", "window_end", "confusion_matrix"]
 MATRIX_TEXT_SCHEMA = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType()))
@@ -63,7 +63,7 @@ def matrix_classes(m: Column) -> Column:
 
 def _with_matrix(df: DataFrame, text_col: str) -> DataFrame:
     """Append the parsed matrix as ``_m``, null when the text is unusable."""
-    raw = df.withColumn("_raw", F.from_json(F.col(text_col), MATRIX_TEXT_SCHEMA))
+    raw = with_json_object(df, F.col(text_col), MATRIX_TEXT_SCHEMA, "_raw")
     return raw.withColumn("_m", F.when(_usable(F.col("_raw")), F.col("_raw"))).drop("_raw")
 
 

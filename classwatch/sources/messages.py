@@ -51,13 +51,50 @@ def _text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
+def _literal(text: Column, field: str) -> Column:
+    """The number that stands for ``field`` in JSON text, as written.
+
+    Where the name occurs again, perhaps inside another value, the members before the field are
+    read one by one; values nested more than four deep hide what follows them.
+    """
+    number = rf'"{re.escape(field)}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]'
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    value = rf"(?:[^{{}}\[\]\"]++|{string})*+"
+    for _ in range(4):
+        value = rf"(?:[^{{}}\[\]\"]++|{string}|[\[{{]{value}[\]}}])*+"
+    member = rf"\s*{string}\s*:\s*(?:{string}|[\[{{]{value}[\]}}]|[^{{}}\[\]\",]++)\s*,"
+    several = F.regexp_count(text, F.lit(rf'"{re.escape(field)}"\s*:')) > 1
+    return F.when(several, F.regexp_extract(text, rf"^\s*\{{(?:{member})*?\s*{number}", 1)).otherwise(F.regexp_extract(text, number, 1))
+
+
 def as_written(text: Column, field: str, decoded: Column) -> Column:
     """``decoded``, or the literal that stands in ``text`` for a bare number that was rendered anew (2.50 as 2.5)."""
-    literal = F.regexp_extract(text, rf'"{re.escape(field)}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+    literal = _literal(text, field)
     rendered = decoded.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
     return F.when(rendered & (literal.try_cast("double") == decoded.try_cast("double")), literal).otherwise(decoded)
 
 
+SEAL = "_seal"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def with_json_object(df: DataFrame, text: Column, kind: T.DataType, name: str) -> DataFrame:
+    """Append as ``name`` the JSON object that ``text`` consists of, null for any other text.
+
+    ``kind`` is a struct, or a map of maps to doubles. The parser stops after one value and ignores
+    what follows. The text is therefore read as the first of two items of a list, and the second
+    holds a checksum of the text: it is found in its place only if nothing but one value stands before it.
+    """
+    if isinstance(kind, T.StructType):
+        kind = T.StructType([*kind.fields, T.StructField(SEAL, T.MapType(T.StringType(), T.DoubleType()))])
+    seal = F.xxhash64(text).cast("string")
+    items = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":{{"'), seal, F.lit('":1}}]'))
+    # read in a projection of its own, so that the parser runs once a row
+    read = df.withColumn("_items", F.from_json(items, T.ArrayType(kind), STRICT))
+    whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))[SEAL][seal] == 1)
+    return read.withColumn(name, F.when(whole, F.get("_items", F.lit(0)))).drop("_items")
+
+
 def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "value", literal: Sequence[str] = ()) -> DataFrame:
     """Append ``fields`` as raw text plus a ``malformed`` flag.
 
@@ -66,14 +103,8 @@ def decode_json_text(messages: DataFrame, fields: list[str], value_col: str = "v
     for the fields in ``literal``, which keep them as written; null or a missing field gives null. ``malformed`` is true when
     the value is null or not a JSON object, in which case every field is null.
     """
-    # Kafka delivers the value as bytes; text passes through the cast unchanged. The
-    # parser stops after one object, so the text is read as the only item of a list:
-    # whatever follows the object then makes the list invalid.
-    text = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(text, T.ArrayType(_text_schema(fields)), strict)
-    out = messages.withColumn("_items", items).withColumn("_j", F.when(F.size("_items") == 1, F.get("_items", F.lit(0))))
-    out = out.drop("_items")
+    # Kafka delivers the value as bytes; text passes through the cast unchanged
+    out = with_json_object(messages, F.col(value_col).cast("string"), _text_schema(fields), "_j")
     malformed = F.col("_j").isNull()
     found = {f: F.when(~malformed, F.col("_j").getField(f)) for f in fields}
     written = F.col(value_col).cast("string")

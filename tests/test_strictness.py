@@ -20,6 +20,9 @@ from classwatch.sources.messages import FEATURES, decode_json_text
         ('{"id": "a"} more', None),
         ('{"id": "a"}}', None),
         ('{"id": "a"}, {"id": "b"}', None),
+        ('{"id": "a"}]', None),
+        ('{"id": "a"}] more', None),
+        ('{"id": "a"}] {"id": "b"}', None),
         ("{'id': 'a'}", None),
         ('{"id": NaN}', None),
         ('[{"id": "a"}]', None),
@@ -32,6 +35,27 @@ def test_only_one_json_object_is_accepted(spark, text, want):
     assert row["id"] == want and row["malformed"] == (want is None)
 
 
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ('{"x": {"true_label": 2.50}, "true_label": 2.5}', "2.5"),
+        ('{"true_label": 2.5, "x": {"true_label": 2.50}}', "2.5"),
+        ('{"x": "}{ \\"true_label\\": 2.5", "y": [{"true_label": 2.500}], "true_label": 2.50}', "2.50"),
+        ('{"true_label": 2.50}', "2.50"),
+    ],
+)
+def test_numbers_stay_as_written(spark, text, want):
+    df = decode_json_text(spark.createDataFrame([(text,)], "value string"), ["true_label"], literal=["true_label"])
+    assert df.first()["true_label"] == want
+
+
+@pytest.mark.parametrize("end", [" junk", "}", "]", ']{"1": {"1": 5}}'])
+def test_only_a_whole_matrix_is_accepted(spark, end):
+    text = '{"1": {"1": 5}}'
+    df = spark.createDataFrame([(text,), (text + end,), (text.replace('"', "'"),), ("{}",), (None,)], "confusion_matrix string")
+    assert [r.n for r in explode_cells(df, []).collect()] == [5]
+
+
 def test_matrices_keep_very_large_counts(spark):
     df = spark.createDataFrame([('{"1": {"1": 9000000000000000, "2": 1}}',)], "confusion_matrix string")
     assert sorted(r.n for r in explode_cells(df, []).collect()) == [1, 9_000_000_000_000_000]
