@@ -119,6 +119,34 @@ class NumpyLinearClassifier:
         return np.asarray(self.classes, dtype=object)[np.argmax(scores, axis=1)]
 
 
+class GaussianClassifier:
+    """Naive Bayes with a normal distribution per class and feature; ties go to the smallest label."""
+
+    def __init__(self, classes: list[str], features: list[str], shares: np.ndarray, means: np.ndarray, deviations: np.ndarray):
+        self.classes, self.features = list(classes), list(features)
+        self.shares, self.means, self.deviations = (np.asarray(x, dtype=float) for x in (shares, means, deviations))
+
+    def predict(self, frame: pd.DataFrame) -> np.ndarray:
+        x = frame[self.features].to_numpy(dtype=float)
+        scores = [
+            np.log(q) - (np.log(d) + (x - m) ** 2 / (2 * d**2)).sum(axis=1)
+            for q, m, d in zip(self.shares, self.means, self.deviations)
+        ]
+        return np.asarray(self.classes, dtype=object)[np.argmax(scores, axis=0)]
+
+
+def save_model(spark: SparkSession, model: object, path: str) -> str:
+    """Write a picklable model to a new file on any storage that Spark can write to; returns ``path``."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(pickle.dumps(model)))
+    finally:
+        out.close()
+    return path
+
+
 class SavedModel:
     """A pickled model file, opened on the worker that first predicts with it.
 

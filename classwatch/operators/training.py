@@ -1,9 +1,10 @@
-"""Fitting the linear classifier the monitor scores with.
+"""Fitting the classifiers the monitor scores with.
 
-Training uses Spark MLlib's multinomial logistic regression, so the fit is
+Linear training uses Spark MLlib's multinomial logistic regression, so the fit is
 distributed over the dataset; the result is written in the coefficient-table
 layout (one intercept and one weight per feature and class) that scoring
-compiles into column expressions.
+compiles into column expressions. The Gaussian classifier needs one
+aggregation per class and is saved as a model file.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classwatch.operators.scoring import INTERCEPT
+from classwatch.operators.scoring import INTERCEPT, GaussianClassifier
 
 TRAINING_CLASSES = ("1", "2", "3")
 
@@ -62,3 +63,33 @@ def fit_linear_classifier(
     return table.withColumn("coef_id", F.monotonically_increasing_id()).select(
         "coef_id", "model_id", "class_label", "feature", "weight"
     )
+
+
+def fit_gaussian_classifier(usable: DataFrame, features: Sequence[str], model_features: Sequence[str]) -> GaussianClassifier:
+    """Mean and standard deviation of every feature within every class of ``target``, from one aggregation.
+
+    A feature with a single value in some class tells nothing there and is left out for all classes.
+    """
+    stats = [F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("deviation"), (F.min(f) < F.max(f)).alias("varies")).alias(f"_{i}") for i, f in enumerate(features)]
+    rows = usable.groupBy("target").agg(F.count("*").alias("n"), *stats).orderBy("target").collect()  # one row for each class
+    if not rows:
+        raise ValueError("no usable rows to fit a classifier on")
+    kept = [i for i in range(len(features)) if all(r[f"_{i}"]["varies"] for r in rows)]
+    total = sum(r["n"] for r in rows)
+    table = lambda name: [[r[f"_{i}"][name] for i in kept] for r in rows]
+    return GaussianClassifier(
+        [r["target"] for r in rows], [model_features[i] for i in kept], [r["n"] / total for r in rows], table("mean"), table("deviation")
+    )
+
+
+def refit_on_outcomes(spark: SparkSession, pairs: DataFrame, features: Sequence[str], cutoff: str, model_id: str) -> DataFrame:
+    """Fit a linear classifier on pairs labelled before ``cutoff``, with every true label among them as a class.
+
+    ``cutoff`` is a timestamp with zone. Features of very different ranges are fine, since the fit scales them.
+    """
+    known = pairs.where(F.col("label_time") < F.lit(cutoff).cast("timestamp")).withColumnRenamed("true_label", "target")
+    known = known.select("target", *[F.col(f"`{f}`").alias(f"_{i}") for i, f in enumerate(features)])
+    classes = sorted(r["target"] for r in known.select("target").distinct().collect())  # the columns of the model
+    if not classes:
+        raise ValueError(f"no labelled outcomes before {cutoff}")
+    return fit_linear_classifier(spark, known, [f"_{i}" for i in range(len(features))], features, model_id, classes)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.operators import analysis, confusion, lags, ledger, metrics, partials, quality
+from classwatch.operators import analysis, changes, confusion, lags, ledger, metrics, partials, quality, restatement
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
 from classwatch.operators.scoring import score_linear as linear_scores
-from classwatch.operators.training import fit_linear_classifier, usable_records
+from classwatch.operators.training import fit_linear_classifier, refit_on_outcomes, usable_records
 from classwatch.sources import labelled, tables
 from classwatch.sources.matrix_text import explode_cells, with_parsed_matrix
 from classwatch.sources.messages import FEATURES, clean_labels, clean_samples, decode_labels, q
@@ -561,3 +561,42 @@ def missing_data_sensitivity(
     found = analysis.accuracy_by(scored, ["p"]).select("p", "n_outcomes", "accuracy")
     every = spark.range(1).select(F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("p"))
     return every.join(found, "p", "left").fillna(0, "n_outcomes")
+
+
+def restate_late_labels(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = DEFAULT_MODEL,
+    window_seconds: int = confusion.COARSE_WINDOW_SECONDS,
+    horizon_seconds: int = restatement.HORIZON_SECONDS,
+) -> DataFrame:
+    """Accuracy of every five-minute window with all labels that came within a day, beside what the monitor saw live."""
+    scored = _model(spark, tables_dir, model_id).predict(_clean_samples(spark, tables_dir), "prediction")
+    final = restatement.final_outcomes(scored, _clean_labels(spark, tables_dir), horizon_seconds)
+    return publish(spark, restatement.restated_accuracy(outcomes(spark, tables_dir, model_id), final, window_seconds), "restated_windows")
+
+
+def accuracy_change_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when the model has been better or worse at each true label."""
+    return changes.change_points(outcomes(spark, tables_dir))
+
+
+def sliding_accuracy(spark: SparkSession, tables_dir: str, length_seconds: int = 3600, step_seconds: int = 300) -> DataFrame:
+    """Accuracy per true label over the last hour, renewed every five minutes."""
+    changes.check_sliding(length_seconds, step_seconds)
+    return changes.sliding_accuracy(outcomes(spark, tables_dir), length_seconds, step_seconds)
+
+
+def retrain_on_outcomes(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-08T00:00:00Z", model_id: str = "refit", output: str | None = None
+) -> DataFrame:
+    """Refit the classifier on samples labelled before ``cutoff`` and predict the labelled ones from then on.
+
+    The new model is written as a coefficient table, which the monitor scores with.
+    """
+    pairs = pair_labels(_clean_samples(spark, tables_dir), _clean_labels(spark, tables_dir), sample_cols=FEATURES)
+    pairs = publish(spark, pairs, "labelled_samples")
+    coefs = publish(spark, refit_on_outcomes(spark, pairs, FEATURES, cutoff, model_id), "model_coefficients", output)
+    later = pairs.where(F.col("time_stamp") >= F.lit(cutoff).cast("timestamp"))
+    predicted = LinearModel.from_coefficients(coefs, model_id).predict(later, "prediction")
+    return predicted.select("sample_offset", "label_offset", "true_label", "prediction")

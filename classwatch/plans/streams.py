@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classwatch.operators import confusion, metrics
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels
-from classwatch.operators.scoring import LinearModel
-from classwatch.sources import tables
+from classwatch.operators.scoring import LinearModel, SavedModel, ShippedModel, save_model, ship_model
+from classwatch.operators.training import fit_gaussian_classifier, usable_records
+from classwatch.sources import labelled, tables
+from classwatch.sources.messages import FEATURES
 from classwatch.sources.sinks import new_output
-from classwatch.streaming import stages
+from classwatch.streaming import stages, topics
 from classwatch.streaming.io import run_to_completion, start, stream_sink, table_stream, to_messages
 from classwatch.streaming.monitor import MonitorPaths, MonitorSettings, read_metric_records, start_monitor
 from classwatch.streaming.sinks import IdempotentBatchSink, read_published
@@ -132,14 +134,51 @@ def monitor_stream(
     model_id: str = DEFAULT_MODEL,
     settings: MonitorSettings = MonitorSettings(),
     root: str | None = None,
+    model: LinearModel | ShippedModel | None = None,
 ) -> DataFrame:
-    """The whole monitor as streaming queries; returns the published per-class metric records."""
+    """The whole monitor as streaming queries; returns the published per-class metric records.
+
+    ``model`` scores in place of the one that ``model_id`` names.
+    """
     root = root or new_output(spark, "monitor_stream")
     samples = table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES)
     labels = table_stream(spark, tables_dir, tables.LABEL_MESSAGES)
     queries = start_monitor(
-        samples, labels, _model(spark, tables_dir, model_id), root, settings, trigger=ONCE,
+        samples, labels, model or _model(spark, tables_dir, model_id), root, settings, trigger=ONCE,
         partitions=STATE_PARTITIONS,
     )
     run_to_completion(queries)
     return read_metric_records(spark, root, settings.names)
+
+
+def monitor_saved_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The streaming monitor with a Gaussian classifier, fitted on the labelled dataset, saved and loaded on the workers."""
+    root = root or new_output(spark, "monitor_saved_model")
+    records = labelled.typed_dataset(tables.read_table(spark, tables_dir, tables.WINE_RECORDS))
+    usable = usable_records(records, labelled.DATASET_FEATURES)
+    path = save_model(spark, fit_gaussian_classifier(usable, labelled.DATASET_FEATURES, FEATURES), f"{root}/model.pickle")
+    model = ShippedModel(ship_model(spark, SavedModel.load(spark, path)))
+    return monitor_stream(spark, tables_dir, root=f"{root}/monitor", model=model)
+
+
+def monitor_topics(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = DEFAULT_MODEL,
+    settings: MonitorSettings = MonitorSettings(),
+    folder: str | None = None,
+) -> DataFrame:
+    """The monitor as three jobs chained by messages; returns the metric records read back from the last one's.
+
+    Folders stand for the topics here. On Kafka, sources and outputs name a broker and a topic instead.
+    """
+    root = folder or new_output(spark, "monitor_topics")
+    topic = {name: {"format": "parquet", "options": {"path": f"{root}/topics/{name}"}} for name in ("partials", "rollups", "reports")}
+    samples = table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES)
+    labels = table_stream(spark, tables_dir, tables.LABEL_MESSAGES)
+    same = {"settings": settings, "trigger": ONCE, "partitions": STATE_PARTITIONS}
+    model = _model(spark, tables_dir, model_id)
+    run_to_completion([topics.start_partials(samples, labels, model, f"{root}/partials", topic["partials"], **same)])
+    run_to_completion([topics.start_rollup(spark, topic["partials"], f"{root}/rollup", topic["rollups"], **same)])
+    run_to_completion([topics.start_reports(spark, topic["rollups"], f"{root}/reports", topic["reports"], **same)])
+    return topics.decode_reports(spark.read.format("parquet").load(f"{root}/topics/reports"), settings.names)
