@@ -35,8 +35,6 @@ CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
 #: Elements whose content isn't shown, and those that begin and end a line.
 HIDDEN = frozenset("script style head noscript template".split())
 BREAKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section nav header footer blockquote pre title".split())
-BLANKS = re.compile(r"[^\S\n]+")
-LINES = re.compile(r"\s*\n\s*")
 LANGUAGE = re.compile(r"[\w-]+")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w-]+)")
 
@@ -108,7 +106,8 @@ def read_page(page: str) -> tuple[str, str, str, list[str]]:
             elif hidden and hidden[0] == name:
                 parts[hidden[1] :] = [" "]
                 hidden = None
-    shown = LINES.sub("\n", BLANKS.sub(" ", decoded("".join(parts)))).strip()
+    lines = (" ".join(line.split()) for line in decoded("".join(parts)).split("\n"))
+    shown = "\n".join(filter(None, lines))
     tag = LANGUAGE.match(language)
     return shown, title or "", tag[0] if tag else "", links
 
