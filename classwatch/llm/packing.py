@@ -1,10 +1,10 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Documents longer than the longest sequence are cut into pieces of that length first.
-Pieces are then placed longest first: into the open sequence that they fill best, or
-else into a new one, whose length is the one with the least cost per unit of content
-that it can expect. At the end every sequence shrinks to the cheapest permitted length
-that still holds its contents.
+Documents longer than the longest sequence are cut into pieces of that length first. A
+sequence is opened for the longest piece left. For each permitted length, its room is filled
+by best fit from what is left to pack: always the piece that leaves the least room. The
+lengths are then compared by their cost per unit of content, each shrunk to the cheapest
+permitted length that still holds its contents, and the best of them becomes the sequence.
 
 Pieces are dealt by hash into shards of about ``SHARD_PIECES``, each packed by one task
 that sees ids and lengths only. An empty or null text is a piece of length 0. The same
@@ -13,7 +13,6 @@ rows give the same sequences whatever their order; repeated rows are packed each
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,33 +35,52 @@ def cost(length: int) -> float:
     return FIXED_COST + length + SQUARE_COST * length * length
 
 
+def best_fit(room: int, counts: list[int], present: int) -> list[tuple[int, int]]:
+    """(size, number) of the pieces that fill ``room``, each the longest that still fits.
+
+    ``counts`` tells how many pieces of a size are left, and a bit of ``present`` whether there are any.
+    """
+    taken = []
+    while fitting := present & ((2 << room) - 2):
+        size = fitting.bit_length() - 1
+        n = min(counts[size], room // size)
+        room -= n * size
+        taken.append((size, n))
+        present &= ~(1 << size)
+    return taken
+
+
 def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence number and offset of every piece, given longest first, and each sequence's length."""
     price = {c: cost(c) for c in lengths}
-    open_by_room: dict[int, list[int]] = defaultdict(list)
-    rooms = 0  # bit r is set while a sequence with room r is open
-    used: list[int] = []
-    opened: list[int] = []
-    place, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    left = int(sizes.sum())
-    for i, size in enumerate(sizes.tolist()):
-        if fitting := rooms >> size:
-            room = size + (fitting & -fitting).bit_length() - 1
-            k = open_by_room[room].pop()
-            if not open_by_room[room]:
-                rooms &= ~(1 << room)
-        else:
-            room = min((c for c in lengths if c >= size), key=lambda c: (price[c] / max(1, min(c, left)), c))
-            k = len(used)
-            used.append(0)
-            opened.append(room)
-        place[i], offset[i] = k, used[k]
-        used[k] += size
-        left -= size
-        open_by_room[room - size].append(k)
-        rooms |= 1 << (room - size)
-    fitted = [min((c for c in lengths if c >= u), key=lambda c: (price[c], c)) for u in used]
-    return place, offset, np.array(fitted, np.int64)
+    fitted = lambda used: min((c for c in lengths if c >= used), key=lambda c: (price[c], c))
+    counts = np.bincount(sizes, minlength=max(lengths) + 1).tolist()
+    following = np.searchsorted(-sizes, -np.arange(len(counts))).tolist()  # the next piece of every size
+    present = sum(1 << size for size in np.unique(sizes).tolist() if size)
+    place, offset, opened = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
+    while present:
+        longest, best = present.bit_length() - 1, None
+        counts[longest] -= 1
+        rest = present if counts[longest] else present & ~(1 << longest)
+        for room in (c - longest for c in lengths if c >= longest):
+            taken = best_fit(room, counts, rest)
+            used = longest + sum(size * n for size, n in taken)
+            rate = price[fitted(used)] / used
+            if best is None or rate < best[0]:
+                best = rate, used, taken
+        counts[longest] += 1
+        at = 0
+        for size, n in [(longest, 1), *best[2]]:
+            pieces = slice(following[size], following[size] + n)
+            place[pieces], offset[pieces] = len(opened), at + size * np.arange(n)
+            following[size] += n
+            counts[size] -= n
+            at += size * n
+            if not counts[size]:
+                present &= ~(1 << size)
+        opened.append(fitted(best[1]))
+    # pieces without content take no room; they stand at the start of the first sequence
+    return place, offset, np.array(opened or [fitted(0)] * bool(len(sizes)), np.int64)
 
 
 def sequences(docs: DataFrame, id_column: str, length: Column, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
