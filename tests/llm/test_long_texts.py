@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from classwatch.llm import main_text, markup, piece_encoder, secret_scan, warc
+from classwatch.llm import main_text, markup, piece_encoder, secret_scan, text, warc
 
 LIMIT_SECONDS = 20  # each takes about a second or less; time growing with the square would take minutes
 
@@ -35,8 +35,8 @@ def test_merging_a_long_run():
 
 
 def test_many_hashes():
-    text = "\n".join(token(Random(1), "0123456789abcdef", 64) for _ in range(1)) + "\n"
-    (spans,) = secret_scan.find(pa.array([text * 20_000]))
+    line = "\n".join(token(Random(1), "0123456789abcdef", 64) for _ in range(1)) + "\n"
+    (spans,) = secret_scan.find(pa.array([line * 20_000]))
     assert len(spans[0]) == 20_000 and spans[0][-1].as_py() == {"kind": "hex", "start": 65 * 19_999, "end": 65 * 19_999 + 64}
 
 
@@ -52,9 +52,14 @@ def test_broken_markup(part):
     page = part * 50_000
     main_text.main_text(page)
     assert warc.derive(response(page.encode()))[0]["warc_type"] == "metadata"
-    assert sum(len(text) for _, _, text in markup.tokens(page)) <= len(page)
+    assert sum(len(part) for _, _, part in markup.tokens(page)) <= len(page)
 
 
 def test_many_chunks():
     body = b"".join(b"8\r\nabcdefgh\r\n" for _ in range(200_000)) + b"0\r\n\r\n"
     assert warc.unchunked(body) == b"abcdefgh" * 200_000
+
+
+def test_a_worker_may_start_with_empty_texts(monkeypatch):
+    monkeypatch.setattr(text, "_POWERS", {})
+    assert len(text.span_hashes(*[text.np.zeros(0, int)] * 3)) == 0
