@@ -26,10 +26,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,6 +226,18 @@ def read_phrases(docs: DataFrame, counted: DataFrame, mask: np.uint64) -> DataFr
     return found.distinct()  # rows that repeat a document are all read
 
 
+@contextmanager
+def without_old_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let every job in this block remove its shuffle files when it ends, since no later one reads them."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def frequent_phrases(
     docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, bits: int = 64
 ) -> DataFrame:
@@ -245,16 +258,17 @@ def frequent_phrases(
         sums = [F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.min("doc").alias("doc"), F.min_by("at", "doc").alias("at")]
         return publish(spark, found.groupBy(*keys).agg(*sums).where(F.col("n") >= min_count), "fingerprints")
 
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for size in range(1, max_words + 1):
-        bitmap = bitmap | possible(rows, size, bitmap, min_count, mask)
-    every = counted(occurrences(rows, max_words, bitmap, mask, apart=False), "print")
-    phrases = publish(spark, read_phrases(rows, every, mask), "phrases")
-    clashes = phrases.where("not sound").select("print").distinct()
-    if not clashes.isEmpty():
-        again = occurrences(rows, max_words, bitmap, mask, apart=True).join(clashes, "print", "left_semi")
-        again = counted(again.withColumn("own", F.expr("sum div n")), "print", "own").drop("own")
-        phrases = phrases.where("sound").unionByName(publish(spark, read_phrases(rows, again, mask).where("sound"), "clashing-phrases"))
+    with without_old_shuffles(spark):
+        bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        for size in range(1, max_words + 1):
+            bitmap = bitmap | possible(rows, size, bitmap, min_count, mask)
+        every = counted(occurrences(rows, max_words, bitmap, mask, apart=False), "print")
+        phrases = publish(spark, read_phrases(rows, every, mask), "phrases")
+        clashes = phrases.where("not sound").select("print").distinct()
+        if not clashes.isEmpty():
+            again = occurrences(rows, max_words, bitmap, mask, apart=True).join(clashes, "print", "left_semi")
+            again = counted(again.withColumn("own", F.expr("sum div n")), "print", "own").drop("own")
+            phrases = phrases.where("sound").unionByName(publish(spark, read_phrases(rows, again, mask).where("sound"), "clashing-phrases"))
     return phrases.select("lang", "phrase", "words", "n")
 
 
