@@ -264,6 +264,21 @@ def ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.upsert_ledger(tables.read_table(spark, tables_dir, tables.BATCH_LEDGER))
 
 
+def compact_ledger(
+    spark: SparkSession, tables_dir: str, appends: int = 24, compact_every: int = 8, folder: str | None = None
+) -> DataFrame:
+    """The ledger's writes stored in order of entry_id, in ``appends`` steps with compactions between them; what readers see last."""
+    writes = tables.read_table(spark, tables_dir, tables.BATCH_LEDGER).select(*ledger.LEDGER_COLUMNS)
+    stored = ledger.stored_ledger(folder or new_output(spark, "compact_ledger"), compact_every)
+    first, last = writes.agg(F.min("entry_id"), F.max("entry_id")).first()
+    if first is not None:
+        step = (last - first) // appends + 1
+        for start in range(first, last + 1, step):
+            stored.append(writes.where(F.col("entry_id").between(start, start + step - 1)))
+    stored.compact(spark)
+    return stored.current(spark)
+
+
 def uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Micro-batches that started but never finished, with what they already published."""
     current = ledger_upsert(spark, tables_dir)

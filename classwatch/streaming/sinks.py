@@ -2,11 +2,11 @@
 
 Every attempt at a micro-batch writes its outputs into a fresh
 ``query_id=/batch_id=/attempt=`` folder and logs ledger writes (started,
-then finished) to an append-only ledger. The current ledger is the latest
-write per (query_id, batch_id). A batch whose latest write is finished is
+then finished) to a ledger. The current ledger is the latest
+write per (query_id, batch_id); older writes are merged away. A batch whose latest write is finished is
 computed but not published again when Spark replays it after a restart; an unfinished one is redone
 as a new attempt. Readers see only the attempt the ledger marks finished, so
-replays never double count and nothing is ever deleted. The query id is the
+replays never double count and no output is ever deleted. The query id is the
 one Spark keeps in the checkpoint, so it survives restarts and a new
 checkpoint never reuses old batch ids.
 """
@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classwatch.sources.latest_rows import LatestRows
 from classwatch.streaming.io import checkpoint_query_id, to_messages
 
 LEDGER_SCHEMA = (
@@ -40,31 +41,24 @@ def _now() -> dt.datetime:
 
 
 class BatchLedger:
-    """Append-only log of ledger writes, partitioned by query id."""
+    """Ledger writes of any number of queries; old ones are merged as new ones come in."""
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        self.stored = LatestRows(path, LEDGER_SCHEMA, KEY, ["written_at", "attempt"])
 
     def record(
         self, spark: SparkSession, query_id: str, batch_id: int, attempt: str, start: dt.datetime, end: dt.datetime | None
     ) -> None:
         row = spark.createDataFrame([(query_id, batch_id, attempt, start, end, _now())], LEDGER_SCHEMA)
-        row.coalesce(1).write.mode("append").partitionBy("query_id").parquet(self.path)
+        self.stored.append(row.coalesce(1))
 
     def writes(self, spark: SparkSession) -> DataFrame:
-        try:
-            df = spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if not nothing_written(error):
-                raise
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        return df.select(*[F.col(c) for c in ("query_id", "batch_id", "attempt", "start_time", "end_time", "written_at")])
+        """The ledger writes that aren't merged yet, and the latest of each older batch."""
+        return self.stored.rows(spark)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per (query_id, batch_id): its latest write."""
-        latest = F.max_by(F.struct("attempt", "start_time", "end_time", "written_at"), F.struct("written_at", "attempt"))
-        out = self.writes(spark).groupBy(*KEY).agg(latest.alias("_w"))
-        return out.select(*KEY, "_w.attempt", "_w.start_time", "_w.end_time", "_w.written_at")
+        return self.stored.current(spark)
 
     def finished(self, spark: SparkSession) -> DataFrame:
         """(query_id, batch_id, attempt) of every batch whose latest write is finished."""
