@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.operators import analysis, changes, confusion, lags, ledger, metrics, partials, quality, restatement
+from classwatch.operators import analysis, changes, confusion, distinct_ids, lags, ledger, metrics, partials, quality, restatement
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
@@ -602,6 +602,12 @@ def sliding_accuracy(spark: SparkSession, tables_dir: str, length_seconds: int =
     return changes.sliding_accuracy(outcomes(spark, tables_dir), length_seconds, step_seconds)
 
 
+def distinct_sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples and different ids per minute, five minutes, hour and day; the minutes' summaries are published for later use."""
+    minutes = publish(spark, distinct_ids.id_summaries(_clean_samples(spark, tables_dir)), "sample_id_summaries")
+    return distinct_ids.distinct_ids(minutes)
+
+
 def retrain_on_outcomes(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-08T00:00:00Z", model_id: str = "refit", output: str | None = None
 ) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from classwatch.operators import confusion, metrics
+from classwatch.operators import confusion, metrics, sessions
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels
 from classwatch.operators.scoring import LinearModel, SavedModel, ShippedModel, save_model, ship_model
 from classwatch.operators.training import fit_gaussian_classifier, usable_records
 from classwatch.sources import labelled, tables
-from classwatch.sources.messages import FEATURES
+from classwatch.sources.latest_rows import LatestRows
+from classwatch.sources.messages import FEATURES, clean_samples
 from classwatch.sources.sinks import new_output
 from classwatch.streaming import stages, topics
 from classwatch.streaming.io import run_to_completion, start, stream_sink, table_stream, to_messages
@@ -161,6 +162,41 @@ def monitor_saved_model(spark: SparkSession, tables_dir: str, root: str | None =
     return monitor_stream(spark, tables_dir, root=f"{root}/monitor", model=model)
 
 
+def start_device_sessions(
+    samples: DataFrame, root: str, gap_seconds: int = sessions.GAP_SECONDS, trigger: dict | None = None, partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the session intervals of every device up to date under ``root`` (see ``read_device_sessions``).
+
+    A trigger stores the intervals that it changed, whole, so one that is redone changes nothing.
+    State holds one small row per device and interval for good, as late samples may reach any of them.
+    """
+    stored = _session_intervals(root)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored.append(batch.withColumn("version", F.lit(batch_id).cast("long")))
+
+    intervals = sessions.device_intervals(clean_samples(samples, keep=["msg_key"]), gap_seconds)
+    writer = stream_sink(intervals, "parquet", f"{root}/checkpoint", "update", trigger=trigger, foreach_batch=update)
+    return start(writer, samples.sparkSession, partitions)
+
+
+def _session_intervals(root: str) -> LatestRows:
+    return LatestRows(f"{root}/intervals", f"{sessions.INTERVAL_SCHEMA}, version bigint", sessions.INTERVAL_KEY, ["version"])
+
+
+def read_device_sessions(spark: SparkSession, root: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """The sessions as of the last finished trigger."""
+    return sessions.device_sessions(_session_intervals(root).current(spark), gap_seconds)
+
+
+def device_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """Each device's sessions, parted by an hour without samples, and how long it was silent after each."""
+    root = new_output(spark, "device_sessions")
+    samples = table_stream(spark, tables_dir, tables.SAMPLE_MESSAGES)
+    run_to_completion([start_device_sessions(samples, root, gap_seconds, ONCE, STATE_PARTITIONS)])
+    return read_device_sessions(spark, root, gap_seconds)
+
+
 def monitor_topics(
     spark: SparkSession,
     tables_dir: str,
