@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.operators import analysis, changes, confusion, distinct_ids, lags, ledger, metrics, partials, quality, restatement
+from classwatch.operators import analysis, changes, confusion, distinct_ids, labelling, lags, ledger, metrics, partials, quality, restatement
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
@@ -608,6 +608,13 @@ def distinct_sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_ids.distinct_ids(minutes)
 
 
+def samples_to_label(spark: SparkSession, tables_dir: str, k: int = 100, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """For each day the ``k`` unlabelled samples that the model is least sure about."""
+    scored = labelling.with_margin(_clean_samples(spark, tables_dir), _model(spark, tables_dir, model_id))
+    scored = scored.select("msg_offset", "id", "time_stamp", "prediction", "margin")
+    return labelling.least_certain(labelling.without_labels(scored, _clean_labels(spark, tables_dir)), k)
+
+
 def retrain_on_outcomes(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-08T00:00:00Z", model_id: str = "refit", output: str | None = None
 ) -> DataFrame:
