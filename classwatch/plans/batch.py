@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classwatch.functions.labels import normalize_label
-from classwatch.operators import analysis, changes, confusion, distinct_ids, labelling, lags, ledger, metrics, partials, quality, restatement
+from classwatch.functions.times import utc_day
+from classwatch.operators import analysis, changes, confusion, distinct_ids, labelling, lags, ledger, metrics, partials, quality, restatement, skew
 from classwatch.operators.degrade import mask_features
 from classwatch.operators.joins import DEFAULT_TOLERANCE_SECONDS, join_labels as pair_labels
 from classwatch.operators.scoring import LinearModel, model_ids, score_shipped_model, ship_model
@@ -615,6 +616,14 @@ def samples_to_label(spark: SparkSession, tables_dir: str, k: int = 100, model_i
     return labelling.least_certain(labelling.without_labels(scored, _clean_labels(spark, tables_dir)), k)
 
 
+def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how far the distribution of each live feature is from that in the labelled dataset."""
+    samples = _clean_samples(spark, tables_dir).withColumn("day", utc_day(F.col("time_stamp")))
+    live = publish(spark, skew.feature_values(samples, {f: f for f in FEATURES}, ["day"]), "live_feature_values")
+    records = labelled.typed_dataset(tables.read_table(spark, tables_dir, tables.WINE_RECORDS))
+    return skew.distribution_distance(live, skew.feature_values(records, dict(zip(labelled.DATASET_FEATURES, FEATURES))))
+
+
 def retrain_on_outcomes(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-08T00:00:00Z", model_id: str = "refit", output: str | None = None
 ) -> DataFrame:
