@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -75,6 +77,37 @@ def test_similar_embeddings(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()} == want
 
 
+def test_similar_embeddings_in_many_rounds(spark, monkeypatch):
+    """One large group of like vectors among unrelated ones, and only one pair of blocks for each block at a time."""
+    for name, size in {"BLOCK": 40, "ROUND_VALUES": 1, "TILE": 16, "CELL_ROWS": 50, "AXES": 3}.items():
+        monkeypatch.setattr(embedding_dedup, name, size)
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(300, 12)).astype(np.float32)
+    rows[:120] = rows[0] + rng.normal(size=(120, 12)) * 0.15
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    hits = (unit @ unit.T >= 0.95) & ~np.eye(300, dtype=bool)
+    low = reached(range(300), lambda i, j: hits[i, j])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(table).collect()}
+    assert got == {i: (int(hits[i].sum()), low[i]) for i in range(300)}
+
+
+def test_comparing_unrelated_vectors_takes_little_memory():
+    """However many centres there are, a task holds its own vectors once and no copies of them."""
+    rng = np.random.default_rng(9)
+    vectors = pa.array(list(rng.normal(size=(6000, 64)).astype(np.float32)))
+    sample = embedding_dedup.matrix(vectors, 64)
+    columns = {"offset": np.ones(6000, int), "unit": np.zeros(6000, int), "first": np.arange(6000) < 3000, "class": np.arange(6000), "copies": np.ones(6000, int)}
+    unit = pa.record_batch({**columns, "vector": vectors})
+    work = embedding_dedup.compare(64, embedding_dedup.centres(sample, 150), embedding_dedup.leading_axes(sample))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    found = list(work(iter([unit])))
+    peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert sum(map(len, found)) == 0 and peak < 30_000_000
+
+
 def test_joins_of_empty_tables(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
