@@ -12,8 +12,8 @@ of work, so neither the number of anchors nor a label, direction or vector share
 rows makes a task grow.
 
 Rows with a null id or label, a null vector or a null or non-finite component take no part,
-nor do vectors whose scaled norm is 2^31 or more, since their scores could pass 64 bits. A
-shorter vector counts as ending in zeros, an empty one as zero. Of rows that repeat an id,
+nor do vectors whose scaled norm is 2^32 or more. Of the others, two rows whose score passes
+64 bits aren't matched. A shorter vector counts as ending in zeros, an empty one as zero. Of rows that repeat an id,
 the one with the smallest label and vector stands for all. Other columns play no part. An
 empty table gives no rows, and so does an anchor without a positive or a negative.
 """
@@ -37,10 +37,10 @@ SAMPLE_ROWS = 20_000
 ANCHOR_BLOCK = 4096
 ROW_BLOCK = 4096
 TILE = 128
-NORM_LIMIT = 2.0**31
-LOWEST, HIGHEST = -(1 << 62), 1 << 62
+NORM_LIMIT = 2.0**32
+LOWEST, HIGHEST = 1 - (1 << 63), (1 << 63) - 1
 
-STORED = "id long, label string, home int, angles array<double>, `values` array<int>"
+STORED = "id long, label string, home int, angles array<double>, `values` array<{}>"
 FOUND = "anchor long, slot int, id long, score long"
 
 
@@ -52,8 +52,8 @@ def dense(column: pa.Array, size: int, fill=0, dtype=np.float64) -> np.ndarray:
     return rows
 
 
-def stored_rows(vectors: DataFrame, size: int, references: np.ndarray) -> DataFrame:
-    """Every vector as whole numbers, with its angles to the references and the nearest of them."""
+def stored_rows(vectors: DataFrame, size: int, references: np.ndarray, wide: bool = False) -> DataFrame:
+    """Every vector as whole numbers (of 64 bits if ``wide``, else 32), with its angles to the references and the nearest of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,12 +65,12 @@ def stored_rows(vectors: DataFrame, size: int, references: np.ndarray) -> DataFr
             angles = np.arccos(np.clip(whole @ references.T / np.maximum(norms, 1e-300)[:, None], -1, 1))
             home = angles.argmin(axis=1) if len(angles) else np.zeros(0, np.int64)
             kept = batch.filter(pa.array(fits))
-            made = [pa.array(list(angles), pa.list_(pa.float64())), pa.array(list(whole.astype(np.int32)), pa.list_(pa.int32()))]
+            made = [pa.array(list(angles), pa.list_(pa.float64())), pa.array(list(whole.astype(np.int64 if wide else np.int32)), pa.list_(pa.int64() if wide else pa.int32()))]
             yield pa.RecordBatch.from_arrays(
                 [kept.column(0), kept.column(1), pa.array(home, pa.int32()), *made], names=["id", "label", "home", "angles", "values"]
             )
 
-    return vectors.select("id", "label", "vector").mapInArrow(run, STORED)
+    return vectors.select("id", "label", "vector").mapInArrow(run, STORED.format("long" if wide else "int"))
 
 
 class Best:
@@ -119,6 +119,7 @@ def compare(size: int, references: int, slots: int, k: int, same_label: bool):
                 continue
             if norms[a].max() * norms[rows].max() >= 2.0**53:
                 whole = whole.astype(np.int64)  # slower, but doubles would round
+            large = norms[a].max() * norms[rows].max() >= 2.0**62
             windows = [dense(table[c].combine_chunks().take(pa.array(a)), slots, fill, np.int64) for c, fill in (("low", HIGHEST), ("high", LOWEST))]
             best = Best(len(a), slots, k)
             for start in range(0, len(rows), TILE):
@@ -133,6 +134,8 @@ def compare(size: int, references: int, slots: int, k: int, same_label: bool):
                 scores = (whole[a[who]] @ whole[tile].T).astype(np.int64)
                 allowed = (labels[a[who], None] == labels[tile]) == same_label
                 allowed &= ids[a[who], None] != ids[tile]
+                if large:
+                    allowed &= np.abs(whole[a[who]].astype(float) @ whole[tile].T.astype(float)) < 2.0**63 - 2.0**13
                 for slot in range(slots):
                     own = open_slots[who, slot]
                     if own.any():
@@ -198,12 +201,13 @@ def mine(
     ).where(sound)
     rows = rows.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.label", "row.vector")
     rows = publish(spark, rows, "labelled-vectors")
-    n, size = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    size = size or 1
+    largest = F.max(F.expr("array_max(transform(vector, x -> abs(x)))"))
+    n, size, largest = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1)), largest).first()
+    size, wide = size or 1, (largest or 0) * SCALE >= 2**31 - 1
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE_ROWS / max(1, n)) * (1 << 30))
     sample = rows.where(chosen & F.exists("vector", lambda x: x != 0)).orderBy("id").select("vector").toArrow()["vector"].combine_chunks()
     references = centres(matrix(sample, size), REFERENCES) if len(sample) else np.eye(1, size)
-    stored = publish(spark, stored_rows(rows, size, references), "stored-angles")
+    stored = publish(spark, stored_rows(rows, size, references, wide), "stored-angles")
 
     asked = stored.where(anchors)
     everything = {"low": F.array(F.lit(LOWEST + 1)), "high": F.array(F.lit(HIGHEST))}
